@@ -43,6 +43,18 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(hsrc, _path(spark, dst)))
 
 
+def rename_replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename ``src`` to ``dst``, atomically replacing an existing ``dst`` file."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hsrc, hdst = _path(spark, src), _path(spark, dst)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(hsrc.toUri(), conf)
+    rename_cls = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename_cls, 1)
+    options[0] = rename_cls.OVERWRITE
+    context.rename(hsrc, hdst, options)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty when it is absent."""
     fs, hpath = _fs(spark, path)
@@ -51,6 +63,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a file, or a folder tree holding at least one data file.
 
