@@ -50,13 +50,22 @@ def is_json_null_or_absent(value: Column) -> Column:
     return value.isNull() | (json_type(value) == F.lit("VOID"))
 
 
+_JSON_SPACE = " \t\r\n"
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(_JSON_SPACE))
+
+
 def looks_like_object(text: Column) -> Column:
     """Text that starts with ``{`` and ends with ``}`` (JSON whitespace allowed)."""
-    return text.rlike(f"^{_WS}\\{{") & text.rlike(f"\\}}{_WS}$")
+    t = _trimmed(text)
+    return t.startswith("{") & t.endswith("}")
 
 
 def looks_like_array(text: Column) -> Column:
-    return text.rlike(f"^{_WS}\\[") & text.rlike(f"\\]{_WS}$")
+    t = _trimmed(text)
+    return t.startswith("[") & t.endswith("]")
 
 
 def raw_number_text(text: Column, key: str) -> Column:

@@ -8,6 +8,8 @@ previous files.  Each run covers the whole prefix; scheduling is the caller's.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coinpulse.plans.game_reports import build_reports, cohort_threshold, report_cube
@@ -19,14 +21,21 @@ from coinpulse.sources.sinks import publish_json_lines
 RESULT_SCHEMA = "report string, rows bigint"
 
 
-def publish_reports(spark: SparkSession, reports: dict[str, DataFrame], output_dir: str) -> DataFrame:
-    """Publish each report as ``<output_dir>/<name>.json``; return (report, rows)."""
+def publish_reports(spark: SparkSession, reports: dict[str, DataFrame], output_dir: str,
+                    parallel: int = 8) -> DataFrame:
+    """Publish each report as ``<output_dir>/<name>.json``; return (report, rows).
+
+    The reports are small, independent jobs over the same cached cube, so they
+    are submitted from a few driver threads at once instead of one by one."""
     fs.mkdirs(spark, output_dir)
-    counts = []
-    for name in GAME_REPORTS:
+
+    def publish(name: str) -> tuple[str, int]:
         target = f"{output_dir.rstrip('/')}/{name}.json"
         publish_json_lines(reports[name], target)
-        counts.append((name, spark.read.text(target).count()))
+        return name, spark.read.text(target).count()
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        counts = list(pool.map(publish, GAME_REPORTS))
     return spark.createDataFrame(counts, RESULT_SCHEMA)
 
 

@@ -32,7 +32,7 @@ def read_parquet(spark: SparkSession, path: str, schema, skip_unreadable: bool =
 
 def landed_game_records(spark: SparkSession, path: str, skip_unreadable: bool = False) -> DataFrame:
     """Landed game records: ``record_id``, ``landed_at`` and the twelve game columns."""
-    return read_parquet(spark, path, LANDED_GAME_SCHEMA, skip_unreadable)
+    return spread(read_parquet(spark, path, LANDED_GAME_SCHEMA, skip_unreadable))
 
 
 def game_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +55,17 @@ def narrow_remaining_times(df: DataFrame) -> DataFrame:
 
 def tick_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tick topic as landed: partition, offset, broker time and message text."""
-    return read_parquet(spark, table_path(tables_dir, "ticker_messages"), TICK_MESSAGE_SCHEMA)
+    return spread(read_parquet(spark, table_path(tables_dir, "ticker_messages"), TICK_MESSAGE_SCHEMA))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy parsing when the scan yields
+    fewer splits than the cluster can run at once (a few large row groups).
+    Inputs with enough splits, as at scale, are left as they are: no shuffle."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 def market_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ from coinpulse.schemas import (
 from coinpulse.session import new_work_dir
 from coinpulse.sources import fs
 from coinpulse.sources.sinks import with_retries
+from coinpulse.sources.tables import spread
 
 ARRIVAL_COLUMNS = ["arrival_time", "arrival_partition", "arrival_offset"]
 BOARD_COLUMNS = ["code", "trade_timestamp", "trade_price", "change", "change_rate", "timestamp"]
@@ -86,7 +87,7 @@ class TickIngest:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checked = TF.validate(batch).persist()
+        checked = TF.validate(spread(batch)).persist()
         try:
             self._write_rejects(checked, batch_id)
             self._write_partition_counts(checked, batch_id)
