@@ -112,7 +112,7 @@ def validate(messages: DataFrame) -> DataFrame:
     checked = out.withColumns(fields).drop(*helper)
     # Per-run validation counters.  The metrics node also stops later filters on
     # ``is_valid`` from being pushed below the decoding, where they would repeat
-    # the JSON parsing once per reference instead of once per message.
+    # the JSON parsing once per use of a field instead of once per message.
     return checked.observe(f"tick_validation_{uuid.uuid4().hex[:8]}",
                            F.count(F.lit(1)).alias("messages"),
                            F.sum(F.col("is_valid").cast("long")).alias("valid"))

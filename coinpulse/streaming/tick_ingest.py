@@ -141,10 +141,9 @@ class TickIngest:
                 if not dates:
                     return None, False
                 candidates = reduced
-                if fs.has_data_files(spark, self.table):
-                    stored = (spark.read.parquet(self.table)
-                              .where(F.col("trade_date").isin(dates)).select(*TABLE_COLUMNS))
-                    candidates = stored.unionByName(reduced.select(*TABLE_COLUMNS))
+                stored = self._read_dates(spark, self.table, dates)
+                if stored is not None:
+                    candidates = stored.select(*TABLE_COLUMNS).unionByName(reduced.select(*TABLE_COLUMNS))
                 merged = pick_per_key(candidates, TICK_KEY, order,
                                       TICK_PAYLOAD + ARRIVAL_COLUMNS + ["trade_date"], self.policy)
                 with_retries(lambda: merged.write.mode("overwrite").parquet(staging),
@@ -158,6 +157,16 @@ class TickIngest:
                      self.write_attempts, "tick table swap")
         return staged, created
 
+    @staticmethod
+    def _read_dates(spark: SparkSession, table: str, dates: list) -> DataFrame | None:
+        """Rows of the given trade-date partitions only.  Opening the partition folders
+        directly avoids listing every file of a long-lived table on each batch."""
+        folders = [f"{table}/trade_date={d.isoformat()}" for d in dates]
+        present = [f for f in folders if fs.exists(spark, f)]
+        if not present:
+            return None
+        return spark.read.option("basePath", table).parquet(*present)
+
     def _refresh_board(self, spark: SparkSession, merged: DataFrame, batch_id: int) -> None:
         """New board row per touched code: the largest key among the old board row
         and the merged rows of this batch (a merged row replaces the old row of the
@@ -179,7 +188,7 @@ class TickIngest:
     def _refresh_candles(self, spark: SparkSession, merged: DataFrame, batch_id: int) -> None:
         """Recompute the candles of every touched trade date from the tick table."""
         dates = [row["trade_date"] for row in merged.select("trade_date").distinct().collect()]
-        ticks = spark.read.parquet(self.table).where(F.col("trade_date").isin(dates))
+        ticks = self._read_dates(spark, self.table, dates)
         candles = minute_candles(ticks).withColumn(
             "trade_date", TF.trade_date(F.unix_millis(F.col("minute_start"))))
         staging = self.staging("candles", batch_id)
