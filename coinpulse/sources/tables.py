@@ -70,3 +70,16 @@ def spread(df: DataFrame) -> DataFrame:
 
 def market_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(tables_dir, "market_snapshots"), MARKET_SNAPSHOT_SCHEMA)
+
+
+def landed_snapshot_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Market-list documents landed as raw JSON files, one document per file, as
+    snapshot rows: a stable id from the file path, the file's modification time
+    as fetch time, the path as source and the whole text as body."""
+    docs = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    return docs.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("snapshot_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("_metadata.file_path").alias("source"),
+        F.col("value").alias("body"),
+    )

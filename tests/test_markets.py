@@ -2,9 +2,11 @@
 
 import datetime
 import json
+import os
 
 from coinpulse.plans import markets as M
 from coinpulse.schemas import MARKET_SNAPSHOT_SCHEMA
+from coinpulse.sources.tables import landed_snapshot_documents
 
 T0 = datetime.datetime(2026, 3, 1)
 
@@ -65,3 +67,13 @@ def test_listing_changes_and_history(spark):
     assert hist[("KRW-BTC", 1)]["valid_to"] == T0 + datetime.timedelta(days=1)
     assert hist[("KRW-BTC", 2)]["valid_to"] is None
     assert hist[("KRW-OLD", 1)]["valid_to"] is None
+
+
+def test_landed_documents_load(spark, scratch_dir):
+    landing = f"{scratch_dir}/landed"
+    os.makedirs(landing)
+    with open(f"{landing}/list-1.json", "w", encoding="utf-8") as handle:
+        handle.write(json.dumps(EXISTING, ensure_ascii=True, indent=2))
+    docs = landed_snapshot_documents(spark, landing)
+    table = table_map(M.load_snapshots(spark, docs, f"{scratch_dir}/markets"))
+    assert set(table) == {"KRW-BTC", "KRW-OLD"} and table["KRW-BTC"]["korean_name"] == "비트코인"
