@@ -15,6 +15,7 @@ from coinpulse.plans.game_reports import PICK, cohort_cube, cohort_threshold, re
 from coinpulse.schemas import COHORT_QUANTILE, GAME_COLUMNS
 from coinpulse.session import new_work_dir
 from coinpulse.sources import tables
+from coinpulse.sources.sinks import write_new
 
 DEDUP_COLUMNS = ["record_id", "landed_at", "userName", "coins", "leverage", "balance"]
 COHORT_COLUMNS = ["record_id", "userName", "coins", "leverage", "aiRecommend_1", "aiRecommend_2", "balance"]
@@ -139,7 +140,7 @@ def clickstream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record id, written as a table and read back."""
     deduped = _records(spark, tables_dir).select(*DEDUP_COLUMNS).dropDuplicates(["record_id"])
     folder = new_work_dir(spark, "game-records-dedup")
-    deduped.write.mode("overwrite").parquet(folder)
+    write_new(deduped, folder, 3, "deduplicated game records")
     return spark.read.parquet(folder)
 
 

@@ -27,6 +27,25 @@ def with_retries(action, attempts: int, what: str, base_delay: float = 1.0):
     return None
 
 
+def write_new(df: DataFrame, path: str, attempts: int, what: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to a folder that must not exist yet, retrying failed attempts.
+
+    An existing folder is never replaced; only the partial output of this call's
+    own failed attempt is removed before the next try."""
+    spark = df.sparkSession
+    if fs.exists(spark, path):
+        raise FileExistsError(f"{path} already exists; choose a new folder")
+
+    def attempt():
+        try:
+            df.write.mode("errorifexists").format(fmt).save(path)
+        except Exception:
+            fs.delete(spark, path)
+            raise
+
+    with_retries(attempt, attempts, what)
+
+
 def publish_json_lines(report: DataFrame, target_file: str) -> None:
     """Publish a small report as one JSON Lines file at ``target_file``, replacing
     the previous one.  NULL fields are omitted, an all-NULL row is ``{}`` and an
@@ -46,9 +65,8 @@ def publish_json_lines(report: DataFrame, target_file: str) -> None:
 
 
 def write_quarantine(rejected: DataFrame, folder: str, attempts: int = 3) -> None:
-    """Write rejected messages, unchanged, to a quarantine folder."""
-    with_retries(lambda: rejected.write.mode("overwrite").parquet(folder), attempts,
-                 f"quarantine write to {folder}")
+    """Write rejected messages, unchanged, to a new quarantine folder."""
+    write_new(rejected, folder, attempts, f"quarantine write to {folder}")
 
 
 def publish_messages(messages: DataFrame, target: str, *, kafka_options: dict | None = None,
@@ -58,7 +76,8 @@ def publish_messages(messages: DataFrame, target: str, *, kafka_options: dict |
     With ``kafka_options`` the rows go to a Kafka topic with all-replica
     acknowledgement and five producer retries; otherwise to a Parquet folder that
     stands in for the topic.  A failed publish is retried up to ``attempts`` times;
-    the folder write replaces the whole folder, so a retry never duplicates rows.
+    a retry first removes the partial output of the failed attempt, so it never
+    duplicates rows.
     """
     if kafka_options is not None:
         options = {"kafka.acks": "all", "kafka.retries": "5", "kafka.linger.ms": "0", **kafka_options}
@@ -67,8 +86,7 @@ def publish_messages(messages: DataFrame, target: str, *, kafka_options: dict |
             writer = writer.option(key, value)
         with_retries(lambda: writer.option("topic", topic).save(), attempts, "topic publish")
         return
-    with_retries(lambda: messages.select("value").write.mode("overwrite").parquet(target),
-                 attempts, f"publish to {target}")
+    write_new(messages.select("value"), target, attempts, f"publish to {target}")
 
 
 class VersionedTable:
@@ -98,8 +116,12 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.root}/v={version}")
 
     def commit(self, table: DataFrame) -> int:
-        version = (self.current_version() or 0) + 1
+        """Write ``table`` as the next version and make it current.  Folders left by
+        a commit that failed before its marker was written are skipped, not reused."""
+        taken = [int(name[2:]) for name in fs.list_names(self.spark, self.root)
+                 if name.startswith("v=") and name[2:].isdigit()]
+        version = max(taken + [self.current_version() or 0]) + 1
         path = f"{self.root}/v={version}"
-        table.write.mode("overwrite").parquet(path)
+        write_new(table, path, 1, f"market table version {version}")
         fs.write_text(self.spark, self._marker(), str(version))
         return version

@@ -24,6 +24,7 @@ when it is replayed.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ from coinpulse.schemas import (
     DEFAULT_TICK_ALLOWLIST, TICK_FIELDS, TICK_KEY, TICK_MESSAGE_SCHEMA, TICK_PAYLOAD)
 from coinpulse.session import new_work_dir
 from coinpulse.sources import fs
-from coinpulse.sources.sinks import with_retries
+from coinpulse.sources.sinks import with_retries, write_new
 from coinpulse.sources.tables import spread
 
 ARRIVAL_COLUMNS = ["arrival_time", "arrival_partition", "arrival_offset"]
@@ -81,7 +82,16 @@ class TickIngest:
         return f"{self.root}/_checkpoint"
 
     def staging(self, name: str, batch_id: int) -> str:
-        return f"{self.root}/_staging/{name}/batch={batch_id}"
+        """A new staging folder for one attempt at one batch."""
+        return f"{self.root}/_staging/{name}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+
+    def completed_staging(self, spark: SparkSession, name: str, batch_id: int) -> str | None:
+        """Staging left complete by an earlier attempt at this batch, if any."""
+        folder = f"{self.root}/_staging/{name}/batch={batch_id}"
+        for entry in sorted(fs.list_names(spark, folder)):
+            if fs.exists(spark, f"{folder}/{entry}/_SUCCESS"):
+                return f"{folder}/{entry}"
+        return None
 
     # -- one micro-batch ---------------------------------------------------------------
 
@@ -101,7 +111,7 @@ class TickIngest:
                 if self.with_candles:
                     self._refresh_candles(spark, merged, batch_id)
             if created:
-                fs.delete(spark, self.staging("ticks", batch_id))
+                fs.delete(spark, created)
         finally:
             checked.unpersist()
         self.batches.append(batch_id)
@@ -111,7 +121,7 @@ class TickIngest:
                     .select("kafka_partition", "kafka_offset", "broker_time", "value", "reject_reason")
                     .withColumn("batch_id", F.lit(batch_id)))
         with_retries(lambda: rejected.write.mode("overwrite").partitionBy("batch_id")
-                     .parquet(self.quarantine), self.write_attempts, "quarantine write")
+                     .option("partitionOverwriteMode", "dynamic").parquet(self.quarantine), self.write_attempts, "quarantine write")
 
     def _write_partition_counts(self, checked: DataFrame, batch_id: int) -> None:
         valid = F.col("is_valid").cast("long")
@@ -120,13 +130,15 @@ class TickIngest:
                        F.sum(1 - valid).alias("rejected"))
                   .withColumn("batch_id", F.lit(batch_id)))
         with_retries(lambda: counts.write.mode("overwrite").partitionBy("batch_id")
-                     .parquet(self.partition_counts), self.write_attempts, "partition count write")
+                     .option("partitionOverwriteMode", "dynamic").parquet(self.partition_counts), self.write_attempts, "partition count write")
 
     def _merge(self, spark: SparkSession, valid: DataFrame, batch_id: int):
-        """Merge the batch into the tick table; returns (merged rows, staging created here)."""
-        staging = self.staging("ticks", batch_id)
-        created = False
-        if not fs.exists(spark, f"{staging}/_SUCCESS"):
+        """Merge the batch into the tick table; returns (merged rows, staging folder this
+        call created, or None when an earlier attempt's complete staging was reused)."""
+        staging = self.completed_staging(spark, "ticks", batch_id)
+        created = None
+        if staging is None:
+            staging = self.staging("ticks", batch_id)
             incoming = valid.select(
                 *TICK_FIELDS,
                 F.col("broker_time").alias("arrival_time"),
@@ -139,16 +151,15 @@ class TickIngest:
             try:
                 dates = [row["trade_date"] for row in reduced.select("trade_date").distinct().collect()]
                 if not dates:
-                    return None, False
+                    return None, None
                 candidates = reduced
                 stored = self._read_dates(spark, self.table, dates)
                 if stored is not None:
                     candidates = stored.select(*TABLE_COLUMNS).unionByName(reduced.select(*TABLE_COLUMNS))
                 merged = pick_per_key(candidates, TICK_KEY, order,
                                       TICK_PAYLOAD + ARRIVAL_COLUMNS + ["trade_date"], self.policy)
-                with_retries(lambda: merged.write.mode("overwrite").parquet(staging),
-                             self.write_attempts, "tick table staging write")
-                created = True
+                write_new(merged, staging, self.write_attempts, "tick table staging write")
+                created = staging
             finally:
                 reduced.unpersist()
         staged = spark.read.parquet(staging)
@@ -179,8 +190,7 @@ class TickIngest:
             kept = old.join(touched.select(*TICK_KEY), TICK_KEY, "left_anti")
             candidates = kept.unionByName(touched)
         board = latest_per_code(candidates).select(*BOARD_COLUMNS)
-        with_retries(lambda: board.write.mode("overwrite").parquet(staging),
-                     self.write_attempts, "board staging write")
+        write_new(board, staging, self.write_attempts, "board staging write")
         with_retries(lambda: spark.read.parquet(staging).write.mode("overwrite").parquet(self.board),
                      self.write_attempts, "board swap")
         fs.delete(spark, staging)
@@ -192,8 +202,7 @@ class TickIngest:
         candles = minute_candles(ticks).withColumn(
             "trade_date", TF.trade_date(F.unix_millis(F.col("minute_start"))))
         staging = self.staging("candles", batch_id)
-        with_retries(lambda: candles.write.mode("overwrite").parquet(staging),
-                     self.write_attempts, "candle staging write")
+        write_new(candles, staging, self.write_attempts, "candle staging write")
         with_retries(lambda: spark.read.parquet(staging).write.mode("overwrite")
                      .partitionBy("trade_date").option("partitionOverwriteMode", "dynamic")
                      .parquet(self.candles), self.write_attempts, "candle swap")
