@@ -11,7 +11,7 @@ import pytest
 from coinpulse.plans import game_records, game_reports, markets, ticks
 from coinpulse.plans.duckdb_sql import CHECK_SQL
 from coinpulse.streaming import tick_ingest
-from conftest import data_root
+from tests.helpers import data_root
 
 QUERIES = {
     **{name: getattr(game_reports, name) for name in [

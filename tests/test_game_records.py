@@ -14,7 +14,7 @@ from coinpulse.plans import models, refresh
 from coinpulse.schemas import GAME_REPORTS, LANDED_GAME_SCHEMA
 from coinpulse.sources import tables
 from coinpulse.streaming.game_reports import run_incremental
-from conftest import tables_dir
+from tests.helpers import tables_dir
 
 
 @pytest.fixture(scope="module")
