@@ -298,7 +298,11 @@ def avg_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def balance_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact 0.9 quantile of final balance: the entry bar of the top-10% cohort."""
-    threshold = cohort_threshold(_cube(spark, tables_dir).persist())
+    cube = _cube(spark, tables_dir).persist()
+    try:
+        threshold = cohort_threshold(cube)
+    finally:
+        cube.unpersist()
     return spark.createDataFrame([(threshold,)], "threshold double")
 
 
