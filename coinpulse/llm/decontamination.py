@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinpulse.llm.storage import checkpointed, corpus_table
+from coinpulse.llm.storage import checkpointed, corpus_table, slices
 
 #: Bytes of words after A-Z become lower case; every other byte becomes a space.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -95,7 +95,7 @@ def _match(texts: pd.Series, windows: Windows, size: int, slack: int) -> list[tu
 
 def _matcher(windows: Broadcast, size: int, slack: int) -> Callable[[pd.Series], pd.DataFrame]:
     def match(texts: pd.Series) -> pd.DataFrame:
-        rows = [(n, *map(sorted, sets)) for n, *sets in _match(texts, windows.value, size, slack)]
+        rows = [(n, *map(sorted, sets)) for part in slices(texts) for n, *sets in _match(part, windows.value, size, slack)]
         return pd.DataFrame(rows, columns=["n_words", "hit_words", "items", "near_items"])
     return match
 

@@ -115,8 +115,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     """Groups of texts linked by a Jaccard similarity of at least ``percent`` percent.
 
     Returns one row per row of ``docs``: doc_id, n_shingles, component_id (smallest doc_id
-    reachable over links) and kept (whether that is the row's own id).  Equal sets are one
-    node, so copies cost nothing further.  A text without words is linked with nothing.
+    reachable over links), kept (whether that is the row's own id) and text_hash (xxhash64,
+    to tell rows with the same id apart).  Equal sets are one node, so copies cost nothing further.  A text without words is linked with nothing.
     Rows with the same id and text are in one group and alike; a NULL id is never smallest,
     and a group of NULL ids only has a NULL component_id and is kept.
 
@@ -124,7 +124,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     more similar ones less often.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    rows = checkpointed(texts.select("doc_id", F.pandas_udf(_sketch, SKETCH)("text").alias("s")).select("doc_id", "s.*"))
+    rows = checkpointed(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), F.pandas_udf(_sketch, SKETCH)("text").alias("s"))
+                        .select("doc_id", "text_hash", "s.*"))
     nodes = rows.filter("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers"),
         F.first("bands").alias("bands"))
@@ -163,7 +164,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     of_node = smallest.join(named, "root").select("node", "component_id")
     return (rows.join(of_node, "node", "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
-            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

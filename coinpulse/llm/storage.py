@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from coinpulse.session import checkpoint_root
@@ -27,3 +30,11 @@ def free_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def slices(texts: pd.Series, size: int = 2_000_000) -> Iterator[pd.Series]:
+    """Consecutive parts of ``texts`` of about ``size`` characters, whole texts each, so that
+    what is derived from a part stays small however long the texts are."""
+    part = texts.str.len().fillna(0).cumsum() // size
+    for _, texts_of_part in texts.groupby(part.to_numpy(), sort=False):
+        yield texts_of_part
