@@ -22,7 +22,7 @@ from coinpulse.llm.components import connected_components
 from coinpulse.llm.storage import checkpointed, corpus_table
 
 WORDS = 5
-BANDS, BAND_SIZE = 24, 3
+BANDS, BAND_SIZE = 32, 4
 BASE, RATE, TOP = 1.001, 20.0, 2**16 - 1
 #: Odd multipliers make a permutation of the 32-bit numbers each, one per register.
 MULTIPLIERS = np.random.default_rng(11).integers(0, 2**31, BANDS * BAND_SIZE).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -83,7 +83,7 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
             rows.append((0, None, None, None))
             continue
         sketch = registers(hashes)
-        bands = sketch.reshape(BANDS, BAND_SIZE).astype(np.int64) @ np.array([2**32, 2**16, 1]) + np.arange(BANDS) * 2**48
+        bands = sketch.reshape(BANDS, BAND_SIZE).astype(np.int64) @ np.array([2**48, 2**32, 2**16, 1])
         rows.append((len(hashes), blake2b(hashes.tobytes(), digest_size=16).digest(), sketch.tobytes(), bands))
     return pd.DataFrame(rows, columns=["n_shingles", "node", "registers", "bands"])
 
@@ -116,11 +116,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
 
     Returns one row per row of ``docs``: doc_id, n_shingles, component_id (smallest doc_id
     reachable over links), kept (whether that is the row's own id) and text_hash (xxhash64,
-    to tell rows with the same id apart).  Equal sets are one node, so copies cost nothing further.  A text without words is linked with nothing.
-    Rows with the same id and text are in one group and alike; a NULL id is never smallest,
+    to tell rows with the same id apart).  Equal sets are one node, so copies cost nothing
+    further.  A text without words is linked with nothing.  Rows with the same id and text are in one group and alike; a NULL id is never smallest,
     and a group of NULL ids only has a NULL component_id and is kept.
 
-    Two texts at exactly 75 percent miss each other in all bands once in 500,000 times;
+    Two texts at exactly 75 percent miss each other in all bands once in 200,000 times;
     more similar ones less often.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -129,7 +129,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     nodes = rows.filter("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers"),
         F.first("bands").alias("bands"))
-    bands = nodes.select("node", F.explode("bands").alias("band"))
+    bands = nodes.select("node", F.posexplode("bands").alias("number", "registers")).select("node", F.xxhash64("number", "registers").alias("band"))
     shared = bands.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("members")).filter("members > 1")
     members = checkpointed(bands.join(shared, "band").select("band", "node", "pivot"))
 
@@ -151,12 +151,15 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
 
     links = checkpointed(confirmed(members.filter("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()))
     groups = connected_components(links)
-    placed = members.join(groups, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    placed = (members.join(groups, "node", "left").join(candidates.select("node", "n"), "node")
+              .select("band", "node", "n", F.coalesce("root", "node").alias("root")))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("band")
     open_members = checkpointed(placed.join(mixed, "band"))
-    others = open_members.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    across = (open_members.select("band", F.col("node").alias("a"), "root").join(others, "band")
-              .filter("root < root_b").select("a", "b").distinct())
+    others = open_members.select(F.col("band").alias("other"), F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
+    # Sets whose sizes differ too much cannot be similar enough.
+    across = (open_members.select("band", F.col("node").alias("a"), "n", "root")
+              .join(others, F.expr(f"band = other and root < root_b and 100 * n >= {percent} * n_b and 100 * n_b >= {percent} * n"))
+              .select("a", "b").distinct())
     groups = connected_components(links.unionAll(confirmed(across)))
 
     smallest = (nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))

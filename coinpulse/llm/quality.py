@@ -81,7 +81,8 @@ def train(rows: np.ndarray, labels: np.ndarray, rank: int = 8, epochs: int = 25,
         return model
     mean[:N_STATISTICS] = rows[:, :N_STATISTICS].mean(axis=0)
     scale[:N_STATISTICS] = rows[:, :N_STATISTICS].std(axis=0) + 1e-3
-    x = (rows - mean) / scale
+    x = rows.copy()
+    x[:, :N_STATISTICS] = (x[:, :N_STATISTICS] - mean[:N_STATISTICS]) / scale[:N_STATISTICS]
     values = [np.zeros(1, np.float32), model.weights, model.factors]
     first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     step = 0
@@ -101,7 +102,7 @@ def train(rows: np.ndarray, labels: np.ndarray, rank: int = 8, epochs: int = 25,
     return model
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, learn_from: int = 6000) -> QualityModel:
+def learn_quality(docs: DataFrame, labels: DataFrame, learn_from: int = 3000) -> QualityModel:
     """Fit a model on at most ``learn_from`` labelled rows, chosen by a hash of the id.
 
     ``labels`` has doc_id and quality (0 or 1; rows with a NULL in either are left out).
@@ -112,7 +113,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, learn_from: int = 6000) ->
         return texts.map(lambda t: features(t).astype(np.float16).tobytes())
     found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most learn_from rows
              .select("label", F.pandas_udf(described, "binary")("text").alias("x")).limit(2 * learn_from).collect())
-    rows = np.array([np.frombuffer(r["x"], np.float16) for r in found], np.float32).reshape(-1, WORD_COLUMNS + N_STATISTICS)
+    rows = np.empty((len(found), WORD_COLUMNS + N_STATISTICS), np.float32)
+    for row, described_text in zip(rows, found, strict=True):
+        row[:] = np.frombuffer(described_text["x"], np.float16)
     return train(rows, np.array([r["label"] for r in found], np.float32))
 
 
