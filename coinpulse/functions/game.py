@@ -27,42 +27,35 @@ def coin_picks(coins: Column) -> Column:
     return F.when(J.looks_like_array(coins), F.try_variant_get(doc, "$", "array<string>"))
 
 
-def sell_coin(slot_text: Column) -> Column:
-    doc = J.parse(slot_text)
-    coin = J.member(doc, "$.coin")
-    return F.when(J.is_json_string(coin), F.try_variant_get(doc, "$.coin", "string"))
-
-
-def sell_time(slot_text: Column) -> Column:
-    doc = J.parse(slot_text)
-    time = J.member(doc, "$.time")
-    return F.when(J.is_json_integer(time), F.try_variant_get(doc, "$.time", "int"))
-
-
-def sell_slot(slot: int, slot_text: Column) -> Column:
-    """``struct<slot:int, coin:string, time:int>`` for one sell slot."""
-    return F.struct(F.lit(slot).alias("slot"), sell_coin(slot_text).alias("coin"),
-                    sell_time(slot_text).alias("time"))
+def sell_slot(slot: Column, doc: Column) -> Column:
+    """``struct<slot:int, coin:string, time:int>`` for the parsed text of one sell slot."""
+    coin, time = J.member(doc, "$.coin"), J.member(doc, "$.time")
+    return F.struct(slot.alias("slot"),
+                    F.when(J.is_json_string(coin), F.try_variant_get(doc, "$.coin", "string")).alias("coin"),
+                    F.when(J.is_json_integer(time), F.try_variant_get(doc, "$.time", "int")).alias("time"))
 
 
 def sell_slots() -> Column:
     """Array of the three parsed sell slots of a record, slot numbers 1 to 3."""
-    return F.array(*[sell_slot(k, F.col(name)) for k, name in SELL_SLOTS])
+    # A lambda parses the text of each slot once for both of its fields.
+    docs = F.array(*[F.struct(F.lit(k).alias("slot"), J.parse(F.col(name)).alias("doc")) for k, name in SELL_SLOTS])
+    return F.transform(docs, lambda d: sell_slot(d["slot"], d["doc"]))
 
 
 def is_valid_coins(coins: Column) -> Column:
     """A JSON array whose elements are all strings or nulls."""
     t = J.json_type(J.parse(coins))
-    return J.looks_like_array(coins) & t.isin("ARRAY<STRING>", "ARRAY<VOID>")
+    return F.coalesce(J.looks_like_array(coins) & t.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.lit(False))
 
 
 def is_valid_sell_slot(slot_text: Column) -> Column:
     """A JSON object with a string ``coin`` and a 32-bit integer ``time``."""
     doc = J.parse(slot_text)
     time = J.member(doc, "$.time")
-    return (J.looks_like_object(slot_text) & J.is_json_string(J.member(doc, "$.coin"))
-            & J.is_json_integer(time)
-            & F.try_variant_get(doc, "$.time", "bigint").between(_INT_MIN, _INT_MAX))
+    valid = (J.looks_like_object(slot_text) & J.is_json_string(J.member(doc, "$.coin"))
+             & J.is_json_integer(time)
+             & F.try_variant_get(doc, "$.time", "bigint").between(_INT_MIN, _INT_MAX))
+    return F.coalesce(valid, F.lit(False))
 
 
 def outside_int_range(value: Column) -> Column:

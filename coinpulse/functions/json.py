@@ -14,11 +14,19 @@ from pyspark.sql import functions as F
 
 # JSON whitespace, used to anchor checks on the first and last characters of a document.
 _WS = "[ \\t\\r\\n]*"
+_END = "end of document"
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of the JSON text, NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of the JSON text, NULL when the text is not one complete JSON value.
+
+    Spark's parser ignores what follows a complete value.  Inside an array that ends
+    with a marker, such text breaks the array or moves the marker.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    complete = ((F.try_variant_get(framed, "$[1]", "string") == F.lit(_END))
+                & F.try_variant_get(framed, "$[2]", "variant").isNull())
+    return F.when(complete, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def member(doc: Column, path: str) -> Column:
@@ -41,15 +49,6 @@ def is_json_integer(value: Column) -> Column:
     return json_type(value) == F.lit("BIGINT")
 
 
-def is_json_number(value: Column) -> Column:
-    t = json_type(value)
-    return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-
-
-def is_json_null_or_absent(value: Column) -> Column:
-    return value.isNull() | (json_type(value) == F.lit("VOID"))
-
-
 _JSON_SPACE = " \t\r\n"
 
 
@@ -68,9 +67,12 @@ def looks_like_array(text: Column) -> Column:
     return t.startswith("[") & t.endswith("]")
 
 
-def raw_number_text(text: Column, key: str) -> Column:
-    """Spelling of the JSON number stored under top-level ``key`` exactly as written
-    (``5.1e-07`` stays so).  The VARIANT keeps plain decimals exactly but turns
-    exponent forms into doubles; this recovers the original token instead."""
+def raw_number_text(text: Column, key: str, value: Column) -> Column:
+    """Spelling of the JSON number under ``key`` exactly as written (``5.1e-07``, ``12.0``).
+
+    ``value`` is the number's text as parsed.  Only a spelling of the same value counts,
+    so a nested object with the same key does not stand in for it.
+    """
     pattern = f'"{key}"{_WS}:{_WS}(-?[0-9][0-9.eE+-]*)'
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    spellings = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+    return F.get(F.filter(spellings, lambda s: s.try_cast("double") == value.try_cast("double")), F.lit(0))

@@ -8,7 +8,7 @@ A message is valid when its text is a JSON object in which
 * the five prices are JSON numbers or text of a decimal number (exponent form
   allowed), converted to ``decimal(38,18)`` straight from their text, never through
   binary floating point;
-* ``change`` is text or null.
+* ``change`` is present, as text or null.
 
 Rules are checked in that order; the first one broken names the rejection
 reason.  Invalid messages never reach the tick table.
@@ -26,14 +26,16 @@ from coinpulse.schemas import PRICE_TYPE, TICK_FIELDS, TICK_PRICE_FIELDS, TICK_T
 
 DIGITS = r"^[0-9]+$"
 DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+#: 0001-01-01 and 9999-12-31 as days since 1970.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 REASONS = ["not_json", "bad_code", "bad_time", "bad_price", "bad_change"]
 
 
 def _field_text(value: Column, doc: Column, field: str, kind: Column) -> Column:
     """Text of a field: string content without quotes, or the number as written."""
     as_text = F.try_variant_get(doc, f"$.{field}", "string")
-    raw = J.raw_number_text(value, field)
-    return F.when(kind == F.lit("DOUBLE"), F.coalesce(raw, as_text)).otherwise(as_text)
+    raw = J.raw_number_text(value, field, as_text)
+    return F.when(_is_number(kind), F.coalesce(raw, as_text)).otherwise(as_text)
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def validate(messages: DataFrame) -> DataFrame:
         "__code": F.when(F.col("code__type") == F.lit("STRING"), F.col("code")),
         **{f"__{f}": _time_value(f) for f in TICK_TIME_FIELDS},
         **{f"__{f}": _price_value(f) for f in TICK_PRICE_FIELDS},
-        "__change_ok": F.col("change__type").isNull() | F.col("change__type").isin("VOID", "STRING"),
+        "__change_ok": F.coalesce(F.col("change__type").isin("VOID", "STRING"), F.lit(False)),
     })
     times_ok = F.col("__trade_timestamp").isNotNull() & F.col("__timestamp").isNotNull()
     prices_ok = F.lit(True)
@@ -125,8 +127,10 @@ def arrival() -> Column:
 
 
 def trade_date(trade_timestamp: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond timestamp, independent of session time zone."""
-    return F.date_from_unix_date(F.floor(trade_timestamp / F.lit(86_400_000)).cast("int"))
+    """UTC calendar date of an epoch-millisecond timestamp, independent of session time zone.
+    A time beyond the years 1 to 9999, say in microseconds, counts to the nearest day of them."""
+    day = F.floor(trade_timestamp / F.lit(86_400_000))
+    return F.date_from_unix_date(F.greatest(F.least(day, F.lit(LAST_DAY)), F.lit(FIRST_DAY)).cast("int"))
 
 
 def minute_start_ms(epoch_ms: Column) -> Column:

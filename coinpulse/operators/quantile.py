@@ -1,12 +1,12 @@
-"""Exact and approximate quantiles that hold up on very large, skewed inputs.
+"""Exact quantiles that hold up on very large, skewed inputs.
 
 ``percentile_disc`` would give the exact value, but it gathers every distinct
 value into a single aggregation buffer.  ``rank_value`` instead narrows the
 search with equal-width histograms: each pass is one distributed aggregation
-that returns at most ``buckets`` + 2 rows, and keeps only the bucket holding the
-wanted position.  When few distinct values remain, a running sum over those
-values (bounded by ``final_distinct``) picks the exact one.  A value held by a
-third of all rows is a single distinct value and costs nothing extra.
+that returns at most ``buckets`` rows and keeps only the bucket holding the wanted
+position, until a single value is left.  The smallest and largest value always fall
+into different buckets, so every pass gets closer.  A value held by a third of all
+rows is a single value and costs nothing extra.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INF = float("inf")
@@ -26,72 +26,48 @@ def rank_position(q: float, n: int) -> int:
 
 
 def _bucket(v: Column, lo: float, hi: float, buckets: int) -> Column:
-    # Halving both sides keeps the width finite even for ranges near the double limit.
-    scaled = (v / 2 - lo / 2) / (hi / 2 - lo / 2) * buckets
-    finite = F.least(F.floor(scaled), F.lit(buckets - 1)).cast("int")
-    return (F.when(v == F.lit(-_INF), F.lit(-1))
-            .when(v == F.lit(_INF), F.lit(buckets))
-            .otherwise(finite))
+    if hi - lo < _INF:
+        part = (v - lo) / (hi - lo)
+    else:  # halves keep the width finite near the double limit
+        part = (v / 2 - lo / 2) / (hi / 2 - lo / 2)
+    return F.least(F.floor(part * buckets), F.lit(buckets - 1)).cast("int")
 
 
 def rank_value(values: DataFrame, k: int | None = None, q: float | None = None, *,
-               value: str = "v", weight: str | None = None,
-               buckets: int = 4096, final_distinct: int = 100_000, max_passes: int = 64):
+               value: str = "v", weight: str | None = None, buckets: int = 4096):
     """The ``k``-th smallest value (1-based, ties each take a position) of column
     ``value``, each row counting ``weight`` times (1 when ``weight`` is None).
 
     Give either ``k`` or ``q``; with ``q`` the position is ``ceil(q * n)`` over the
     total weight ``n``.  NULL and NaN values must already be removed.  Returns
-    None when the input holds no weight.
+    None when the input holds no such position.
     """
     w = F.col(weight) if weight else F.lit(1)
     cur = values.select(F.col(value).cast("double").alias("v"), w.cast("long").alias("w"))
     v = F.col("v")
-    below = 0
-    is_finite = F.abs(v) != F.lit(_INF)
-    for _ in range(max_passes):
-        stats = cur.agg(
-            F.sum("w").alias("n"),
-            F.min(F.when(is_finite, v)).alias("lo"),
-            F.max(F.when(is_finite, v)).alias("hi"),
-            F.min("v").alias("vmin"),
-            F.approx_count_distinct("v").alias("nd"),
-        ).first()
-        if not stats["n"]:
-            return None
-        if k is None:
-            k = rank_position(q, stats["n"])
-        if below + stats["n"] < k:
-            return None
-        lo, hi = stats["lo"], stats["hi"]
-        if stats["nd"] <= final_distinct or lo is None or lo == hi:
-            if lo is not None and lo == hi and stats["nd"] <= 1:
-                return stats["vmin"]
-            break
-        hist = (cur.groupBy(_bucket(v, lo, hi, buckets).alias("b"))
-                .agg(F.sum("w").alias("w")).collect())
-        run = below
-        chosen = None
-        for row in sorted(hist, key=lambda r: r["b"]):
-            if run + row["w"] >= k:
-                chosen = row["b"]
+    finite = F.abs(v) != F.lit(_INF)
+    weights = cur.agg(F.sum("w").alias("all"), F.sum(F.when(v == F.lit(-_INF), F.col("w"))).alias("lowest"),
+                      F.sum(F.when(finite, F.col("w"))).alias("finite")).first()
+    n, below, inside = (x or 0 for x in weights)
+    if k is None:
+        k = rank_position(q, n)
+    if not n or k > n:
+        return None
+    if k <= below:
+        return -_INF
+    if k > below + inside:
+        return _INF
+    cur = cur.where(finite)
+    while True:
+        lo, hi = cur.agg(F.min("v"), F.max("v")).first()
+        if lo == hi:
+            return lo
+        bucket = _bucket(v, lo, hi, buckets)
+        for row in sorted(cur.groupBy(bucket.alias("b")).agg(F.sum("w").alias("w")).collect()):
+            if below + row["w"] >= k:
+                cur = cur.where(bucket == F.lit(row["b"]))
                 break
-            run += row["w"]
-        if chosen == -1:
-            return -_INF
-        if chosen == buckets:
-            return _INF
-        before = stats["n"]
-        below = run
-        cur = cur.where(_bucket(v, lo, hi, buckets) == F.lit(chosen))
-        if len(hist) == 1 and before == hist[0]["w"]:
-            break
-    need = k - below
-    grouped = cur.groupBy("v").agg(F.sum("w").alias("w"))
-    running = F.sum("w").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
-    row = (grouped.withColumn("run", running).where(F.col("run") >= F.lit(need))
-           .agg(F.min("v").alias("v")).first())
-    return row["v"]
+            below += row["w"]
 
 
 def exact_quantile(df: DataFrame, column: str, q: float, **kwargs):
@@ -100,12 +76,3 @@ def exact_quantile(df: DataFrame, column: str, q: float, **kwargs):
     c = F.col(column)
     usable = df.where(c.isNotNull() & ~F.isnan(c)).select(c.alias("v"))
     return rank_value(usable, q=q, **kwargs)
-
-
-def approx_quantiles(df: DataFrame, column: str, qs: list[float], accuracy: int = 10_000) -> Column:
-    """Aggregate expression: ``percentile_approx`` of ``column`` at ``qs``.
-
-    With ``accuracy`` A the rank error is at most n / A; values are taken from the
-    data, and the aggregation buffer stays bounded (a GK sketch) whatever n is.
-    """
-    return F.percentile_approx(F.col(column), qs, accuracy)

@@ -11,7 +11,7 @@ from coinpulse.functions.game import (
     coin_picks, in_cohort, is_usable_balance, is_valid_coins, is_valid_sell_slot,
     outside_int_range, sell_slots)
 from coinpulse.operators.quantile import exact_quantile
-from coinpulse.plans.game_reports import PICK, cohort_cube, cohort_threshold, report_cube
+from coinpulse.plans.game_reports import coin_rows, cohort, cohort_threshold
 from coinpulse.schemas import COHORT_QUANTILE, GAME_COLUMNS
 from coinpulse.session import new_work_dir
 from coinpulse.sources import tables
@@ -105,13 +105,12 @@ def pick_pairs(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records")))
 
 
-def coin_lift(cube: DataFrame, threshold) -> DataFrame:
+def coin_lift(clicks: DataFrame, threshold) -> DataFrame:
     def shares(rows: DataFrame, name: str) -> DataFrame:
-        counts = (rows.where((F.col("kind") == PICK) & F.col("coin").isNotNull())
-                  .groupBy("coin").agg(F.sum("rows").alias("n")))
+        counts = coin_rows(rows).where("coin is not null").groupBy("coin").agg(F.count(F.lit(1)).alias("n"))
         return counts.select("coin", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias(name))
-    everyone = shares(cube, "all_share")
-    top = shares(cohort_cube(cube, threshold), "top_share")
+    everyone = shares(clicks, "all_share")
+    top = shares(cohort(clicks, threshold), "top_share")
     top_has_picks = top.count() > 0
     joined = everyone.join(top, "coin", "left")
     top_share = F.coalesce(F.col("top_share"), F.lit(0.0)) if top_has_picks else F.lit(None).cast("double")
@@ -194,8 +193,8 @@ def coin_pick_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_coin_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more often the top-10% cohort picks each coin than everyone does."""
-    cube = report_cube(tables.clickstream(spark, tables.table_path(tables_dir, "game_records"))).persist()
-    return coin_lift(cube, cohort_threshold(cube))
+    clicks = tables.clickstream(spark, tables.table_path(tables_dir, "game_records"))
+    return coin_lift(clicks, cohort_threshold(clicks))
 
 
 def top_decile_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:

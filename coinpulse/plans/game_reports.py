@@ -1,20 +1,9 @@
 """The published game reports, over all records and over the top-10% cohort.
 
-All twenty reports are sums, counts and ratios, so they are computed from one
-pre-aggregated table, the *report cube*, built in a single scan and shuffle:
-
-* kind 0 - one group per (leverage, aiRecommend_1, aiRecommend_2, balance) with
-  the row count and the sums and counts of the three page times and three sell
-  times;
-* kind 1 - one group per (coin, balance) with the number of coin picks;
-* kind 2 - one group per (coin, slot, balance) with the number of sell slots and
-  the sum and count of their sell times.
-
-Keeping ``balance`` as a key makes every cohort report a filter on the cube
-(``balance >= threshold``), and the exact threshold itself a weighted quantile
-over the cube's balances.  The cube is far smaller than the records (it holds no
-text and collapses repeated groups), is reused by all reports, and merges by
-addition, which is what the streaming report job relies on.
+Every report aggregates just the columns it needs: the scan reads no others, counts and
+means are combined in each task before the shuffle, and nothing grows with the number of
+distinct balances.  Cohort reports first find the exact threshold from ``balance`` alone
+and then filter the records.
 
 Semantics kept from the game back office: repeated deliveries count again; a
 NULL group key is a group of its own; ratios are ``count / total * 100``; means
@@ -24,99 +13,39 @@ the cohort keeps ties and NaN balances.  Only the cohort coin share is rounded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coinpulse.functions.game import coin_picks, in_cohort, sell_slots
-from coinpulse.operators.quantile import rank_value
+from coinpulse.operators.quantile import exact_quantile
 from coinpulse.schemas import COHORT_QUANTILE
 from coinpulse.sources import tables
 
-REC, PICK, SELL = 0, 1, 2
-CUBE_KEYS = ["kind", "leverage", "aiRecommend_1", "aiRecommend_2", "coin", "slot", "balance"]
-CUBE_SUMS = ["rows", "t1_sum", "t1_n", "t2_sum", "t2_n", "t3_sum", "t3_n",
-             "s1_sum", "s1_n", "s2_sum", "s2_n", "s3_sum", "s3_n", "time_sum", "time_n"]
-
-def _null(type_name: str) -> Column:
-    return F.lit(None).cast(type_name)
-
-
-def _fact(kind: int, leverage=None, ai1=None, ai2=None, coin=None, slot=None,
-          t1=None, t2=None, t3=None, s1=None, s2=None, s3=None, time=None) -> Column:
-    """One fact row of the cube; unset fields are typed NULLs."""
-    leverage = _null("long") if leverage is None else leverage
-    ai1 = _null("boolean") if ai1 is None else ai1
-    ai2 = _null("boolean") if ai2 is None else ai2
-    coin = _null("string") if coin is None else coin
-    slot, t1, t2, s1, s2, s3, time = [_null("int") if c is None else c
-                                      for c in (slot, t1, t2, s1, s2, s3, time)]
-    t3 = _null("long") if t3 is None else t3
-    return F.struct(F.lit(kind).alias("kind"), leverage.alias("leverage"),
-                    ai1.alias("aiRecommend_1"), ai2.alias("aiRecommend_2"),
-                    coin.alias("coin"), slot.alias("slot"),
-                    t1.alias("t1"), t2.alias("t2"), t3.alias("t3"),
-                    s1.alias("s1"), s2.alias("s2"), s3.alias("s3"), time.alias("time"))
-
-
-def report_facts(clicks: DataFrame) -> DataFrame:
-    """Explode each record into one record fact, one fact per coin pick and one per
-    sell slot with a coin.  ``clicks`` has the twelve game columns with the first
-    two remaining times already narrowed to int."""
-    slots = sell_slots()
-    picks = F.coalesce(coin_picks(F.col("coins")), F.array().cast("array<string>"))
-    record = _fact(REC, F.col("leverage"), F.col("aiRecommend_1"), F.col("aiRecommend_2"),
-                   t1=F.col("remainingTime_1"), t2=F.col("remainingTime_2"),
-                   t3=F.col("remainingTime_3"),
-                   s1=slots[0]["time"], s2=slots[1]["time"], s3=slots[2]["time"])
-    pick_facts = F.transform(picks, lambda c: _fact(PICK, coin=c))
-    sell_facts = F.transform(F.filter(slots, lambda s: s["coin"].isNotNull()),
-                             lambda s: _fact(SELL, coin=s["coin"], slot=s["slot"], time=s["time"]))
-    facts = F.concat(F.array(record), pick_facts, sell_facts)
-    return clicks.select("balance", F.inline(facts))
-
-
-def report_cube(clicks: DataFrame) -> DataFrame:
-    """Pre-aggregate the records into the report cube (see the module notes)."""
-    facts = report_facts(clicks)
-    c = F.col
-    return facts.groupBy(*CUBE_KEYS).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("t1").alias("t1_sum"), F.count("t1").alias("t1_n"),
-        F.sum("t2").alias("t2_sum"), F.count("t2").alias("t2_n"),
-        F.sum("t3").alias("t3_sum"), F.count("t3").alias("t3_n"),
-        F.sum("s1").alias("s1_sum"), F.count("s1").alias("s1_n"),
-        F.sum("s2").alias("s2_sum"), F.count("s2").alias("s2_n"),
-        F.sum("s3").alias("s3_sum"), F.count("s3").alias("s3_n"),
-        F.sum(c("time").cast("long")).alias("time_sum"), F.count("time").alias("time_n"),
-    )
-
-
-def merge_cubes(cubes: list[DataFrame]) -> DataFrame:
-    """Add report cubes together (for instance an old cube and a new batch's cube)."""
-    union = cubes[0]
-    for other in cubes[1:]:
-        union = union.unionByName(other)
-    return union.groupBy(*CUBE_KEYS).agg(*[F.sum(name).alias(name) for name in CUBE_SUMS])
-
-
-def cohort_threshold(cube: DataFrame):
+
+def cohort_threshold(clicks: DataFrame):
     """Exact 0.9 quantile of balance over the records (NULL and NaN left out): the
     balance at position ``ceil(0.9 n)`` in ascending order, repeats counted."""
-    b = F.col("balance")
-    usable = cube.where((F.col("kind") == REC) & b.isNotNull() & ~F.isnan(b))
-    return rank_value(usable.select(b.alias("v"), F.col("rows").alias("w")),
-                      q=COHORT_QUANTILE, weight="w")
+    return exact_quantile(clicks, "balance", COHORT_QUANTILE)
+
+
+def cohort(clicks: DataFrame, threshold) -> DataFrame:
+    return clicks.where(in_cohort(F.col("balance"), threshold))
+
+
+def coin_rows(clicks: DataFrame) -> DataFrame:
+    """One row per coin pick."""
+    return clicks.select(F.explode(coin_picks(F.col("coins"))).alias("coin"))
 
 
-def cohort_cube(cube: DataFrame, threshold) -> DataFrame:
-    return cube.where(in_cohort(F.col("balance"), threshold))
+def sell_rows(clicks: DataFrame) -> DataFrame:
+    """One row per sell slot of each record: slot, coin and time, either may be NULL."""
+    return clicks.select(F.inline(sell_slots()))
 
 
-# -- report builders over a cube -----------------------------------------------------------
+# -- report builders over the records -------------------------------------------------------
 
-def _share(cube: DataFrame, kind: int, key: str, rounded: bool = False) -> DataFrame:
-    counts = (cube.where(F.col("kind") == kind).groupBy(key)
-              .agg(F.sum("rows").alias("count")))
+def _share(rows: DataFrame, key: str, rounded: bool = False) -> DataFrame:
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
     # The total runs over the grouped rows only (one row per key value).
     ratio = F.col("count") / F.sum("count").over(Window.partitionBy()) * 100
     if rounded:
@@ -124,90 +53,68 @@ def _share(cube: DataFrame, kind: int, key: str, rounded: bool = False) -> DataF
     return counts.select(key, "count", ratio.alias("ratio"))
 
 
-def _mean_balance(cube: DataFrame, keys: list[str]) -> DataFrame:
-    b, rows = F.col("balance"), F.col("rows")
-    total = F.sum(F.when(b.isNotNull(), b * rows))
-    n = F.sum(F.when(b.isNotNull(), rows))
-    mean = (total / n).alias("avg_balance")
-    recs = cube.where(F.col("kind") == REC)
-    return recs.groupBy(*keys).agg(mean) if keys else recs.agg(mean)
-
-
-def _means(cube: DataFrame, kind: int, pairs: list[tuple[str, str, str]], keys=()) -> DataFrame:
-    aggs = [F.try_divide(F.sum(s).cast("double"), F.sum(n)).alias(out) for out, s, n in pairs]
-    rows = cube.where(F.col("kind") == kind)
-    return rows.groupBy(*keys).agg(*aggs) if keys else rows.agg(*aggs)
-
-
-def coin_ratio_report(cube: DataFrame, rounded: bool = False) -> DataFrame:
-    return _share(cube, PICK, "coin", rounded)
+def coin_ratio_report(clicks: DataFrame, rounded: bool = False) -> DataFrame:
+    return _share(coin_rows(clicks), "coin", rounded)
 
 
-def page_time_avg_report(cube: DataFrame) -> DataFrame:
-    return _means(cube, REC, [("avg_time_1", "t1_sum", "t1_n"), ("avg_time_2", "t2_sum", "t2_n"),
-                              ("avg_time_3", "t3_sum", "t3_n")])
+def page_time_avg_report(clicks: DataFrame) -> DataFrame:
+    return clicks.agg(*[F.avg(f"remainingTime_{i}").alias(f"avg_time_{i}") for i in (1, 2, 3)])
 
 
-def sell_time_avg_report(cube: DataFrame) -> DataFrame:
-    return _means(cube, REC, [("avg_sell_time_1", "s1_sum", "s1_n"),
-                              ("avg_sell_time_2", "s2_sum", "s2_n"),
-                              ("avg_sell_time_3", "s3_sum", "s3_n")])
+def sell_time_avg_report(clicks: DataFrame) -> DataFrame:
+    return sell_rows(clicks).agg(*[
+        F.avg(F.when(F.col("slot") == i, F.col("time"))).alias(f"avg_sell_time_{i}") for i in (1, 2, 3)])
 
 
-def coin_avg_sell_time_report(cube: DataFrame) -> DataFrame:
-    return _means(cube, SELL, [("avg_sell_time", "time_sum", "time_n")], keys=["coin"])
+def coin_avg_sell_time_report(clicks: DataFrame) -> DataFrame:
+    return sell_rows(clicks).where("coin is not null").groupBy("coin").agg(F.avg("time").alias("avg_sell_time"))
 
 
-def coin_slot_avg_sell_time_report(cube: DataFrame) -> DataFrame:
-    rows = cube.where(F.col("kind") == SELL)
-    return rows.groupBy("slot", "coin").agg(
-        F.sum("rows").alias("sells"),
-        F.try_divide(F.sum("time_sum").cast("double"), F.sum("time_n")).alias("avg_sell_time"))
+def coin_slot_avg_sell_time_report(clicks: DataFrame) -> DataFrame:
+    return sell_rows(clicks).where("coin is not null").groupBy("slot", "coin").agg(
+        F.count(F.lit(1)).alias("sells"), F.avg("time").alias("avg_sell_time"))
 
 
-def leverage_ratio_report(cube: DataFrame) -> DataFrame:
-    return _share(cube, REC, "leverage")
+def leverage_ratio_report(clicks: DataFrame) -> DataFrame:
+    return _share(clicks, "leverage")
 
 
-def leverage_avg_balance_report(cube: DataFrame) -> DataFrame:
-    return _mean_balance(cube, ["leverage"])
+def leverage_avg_balance_report(clicks: DataFrame) -> DataFrame:
+    return clicks.groupBy("leverage").agg(F.avg("balance").alias("avg_balance"))
 
 
-def ai_recommend_ratio_report(cube: DataFrame, which: int) -> DataFrame:
-    return _share(cube, REC, f"aiRecommend_{which}")
+def ai_recommend_ratio_report(clicks: DataFrame, which: int) -> DataFrame:
+    return _share(clicks, f"aiRecommend_{which}")
 
 
-def ai_recommend_avg_balance_report(cube: DataFrame, which: int) -> DataFrame:
-    return _mean_balance(cube, [f"aiRecommend_{which}"])
+def ai_recommend_avg_balance_report(clicks: DataFrame, which: int) -> DataFrame:
+    return clicks.groupBy(f"aiRecommend_{which}").agg(F.avg("balance").alias("avg_balance"))
 
 
-def ai_recommend_combo_report(cube: DataFrame) -> DataFrame:
-    b, rows = F.col("balance"), F.col("rows")
-    return (cube.where(F.col("kind") == REC).groupBy("aiRecommend_1", "aiRecommend_2")
-            .agg(F.sum(rows).alias("count"),
-                 (F.sum(F.when(b.isNotNull(), b * rows)) / F.sum(F.when(b.isNotNull(), rows)))
-                 .alias("avg_balance")))
+def ai_recommend_combo_report(clicks: DataFrame) -> DataFrame:
+    return clicks.groupBy("aiRecommend_1", "aiRecommend_2").agg(
+        F.count(F.lit(1)).alias("count"), F.avg("balance").alias("avg_balance"))
 
 
-def avg_balance_report(cube: DataFrame) -> DataFrame:
-    return _mean_balance(cube, [])
+def avg_balance_report(clicks: DataFrame) -> DataFrame:
+    return clicks.agg(F.avg("balance").alias("avg_balance"))
 
 
-def build_reports(cube: DataFrame, threshold) -> dict[str, DataFrame]:
-    """All twenty published reports from one cube and one cohort threshold."""
-    top = cohort_cube(cube, threshold)
+def build_reports(clicks: DataFrame, threshold) -> dict[str, DataFrame]:
+    """All twenty published reports from the records and one cohort threshold."""
+    top = cohort(clicks, threshold)
     return {
-        "coin_ratio": coin_ratio_report(cube),
-        "page_time_avg": page_time_avg_report(cube),
-        "sell_time_avg": sell_time_avg_report(cube),
-        "coin_avg_sell_time": coin_avg_sell_time_report(cube),
-        "leverage_ratio": leverage_ratio_report(cube),
-        "leverage_avg_balance": leverage_avg_balance_report(cube),
-        "ai_recommend_1_ratio": ai_recommend_ratio_report(cube, 1),
-        "ai_recommend_2_ratio": ai_recommend_ratio_report(cube, 2),
-        "ai_recommend_1_avg_balance": ai_recommend_avg_balance_report(cube, 1),
-        "ai_recommend_2_avg_balance": ai_recommend_avg_balance_report(cube, 2),
-        "avg_balance": avg_balance_report(cube),
+        "coin_ratio": coin_ratio_report(clicks),
+        "page_time_avg": page_time_avg_report(clicks),
+        "sell_time_avg": sell_time_avg_report(clicks),
+        "coin_avg_sell_time": coin_avg_sell_time_report(clicks),
+        "leverage_ratio": leverage_ratio_report(clicks),
+        "leverage_avg_balance": leverage_avg_balance_report(clicks),
+        "ai_recommend_1_ratio": ai_recommend_ratio_report(clicks, 1),
+        "ai_recommend_2_ratio": ai_recommend_ratio_report(clicks, 2),
+        "ai_recommend_1_avg_balance": ai_recommend_avg_balance_report(clicks, 1),
+        "ai_recommend_2_avg_balance": ai_recommend_avg_balance_report(clicks, 2),
+        "avg_balance": avg_balance_report(clicks),
         "top_10_percent_coin_ratio": coin_ratio_report(top, rounded=True),
         "top_10_percent_avg_sell_time_by_category": sell_time_avg_report(top),
         "top_10_percent_coin_avg_sell_time": coin_avg_sell_time_report(top),
@@ -222,87 +129,83 @@ def build_reports(cube: DataFrame, threshold) -> dict[str, DataFrame]:
 
 # -- queries over a tables folder --------------------------------------------------------
 
-def _cube(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report_cube(tables.clickstream(spark, tables.table_path(tables_dir, "game_records")))
+def _clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.clickstream(spark, tables.table_path(tables_dir, "game_records"))
 
 
 def _cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cube = _cube(spark, tables_dir).persist()
-    return cohort_cube(cube, cohort_threshold(cube))
+    clicks = _clicks(spark, tables_dir)
+    return cohort(clicks, cohort_threshold(clicks))
 
 
 def coin_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of all coin picks taken by each coin (NULL coin its own row)."""
-    return coin_ratio_report(_cube(spark, tables_dir))
+    return coin_ratio_report(_clicks(spark, tables_dir))
 
 
 def page_time_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean remaining time on each of the three game pages; always one row."""
-    return page_time_avg_report(_cube(spark, tables_dir))
+    return page_time_avg_report(_clicks(spark, tables_dir))
 
 
 def sell_time_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean sell time of each sell slot, whatever coin was sold; always one row."""
-    return sell_time_avg_report(_cube(spark, tables_dir))
+    return sell_time_avg_report(_clicks(spark, tables_dir))
 
 
 def coin_avg_sell_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean sell time per coin, pooling the three sell slots."""
-    return coin_avg_sell_time_report(_cube(spark, tables_dir))
+    return coin_avg_sell_time_report(_clicks(spark, tables_dir))
 
 
 def coin_slot_avg_sell_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of sells and mean sell time per (slot, coin)."""
-    return coin_slot_avg_sell_time_report(_cube(spark, tables_dir))
+    return coin_slot_avg_sell_time_report(_clicks(spark, tables_dir))
 
 
 def leverage_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of records per chosen leverage."""
-    return leverage_ratio_report(_cube(spark, tables_dir))
+    return leverage_ratio_report(_clicks(spark, tables_dir))
 
 
 def leverage_avg_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean final balance per chosen leverage."""
-    return leverage_avg_balance_report(_cube(spark, tables_dir))
+    return leverage_avg_balance_report(_clicks(spark, tables_dir))
 
 
 def ai_recommend_1_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of records by use of the first recommendation feature."""
-    return ai_recommend_ratio_report(_cube(spark, tables_dir), 1)
+    return ai_recommend_ratio_report(_clicks(spark, tables_dir), 1)
 
 
 def ai_recommend_2_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of records by use of the second recommendation feature."""
-    return ai_recommend_ratio_report(_cube(spark, tables_dir), 2)
+    return ai_recommend_ratio_report(_clicks(spark, tables_dir), 2)
 
 
 def ai_recommend_1_avg_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean final balance by use of the first recommendation feature."""
-    return ai_recommend_avg_balance_report(_cube(spark, tables_dir), 1)
+    return ai_recommend_avg_balance_report(_clicks(spark, tables_dir), 1)
 
 
 def ai_recommend_2_avg_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean final balance by use of the second recommendation feature."""
-    return ai_recommend_avg_balance_report(_cube(spark, tables_dir), 2)
+    return ai_recommend_avg_balance_report(_clicks(spark, tables_dir), 2)
 
 
 def ai_recommend_combo_avg_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record count and mean balance per combination of the two recommendation flags."""
-    return ai_recommend_combo_report(_cube(spark, tables_dir))
+    return ai_recommend_combo_report(_clicks(spark, tables_dir))
 
 
 def avg_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean final balance over all records; always one row."""
-    return avg_balance_report(_cube(spark, tables_dir))
+    return avg_balance_report(_clicks(spark, tables_dir))
 
 
 def balance_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact 0.9 quantile of final balance: the entry bar of the top-10% cohort."""
-    cube = _cube(spark, tables_dir).persist()
-    try:
-        threshold = cohort_threshold(cube)
-    finally:
-        cube.unpersist()
+    threshold = cohort_threshold(_clicks(spark, tables_dir))
     return spark.createDataFrame([(threshold,)], "threshold double")
 
 

@@ -1,7 +1,7 @@
 """Daily refresh of the published game reports.
 
 One call reads every landed file under the input prefix with the fixed game
-schema, builds the report cube once, computes one exact cohort threshold and
+schema, computes one exact cohort threshold and
 publishes the twenty reports as JSON Lines files named after them, replacing the
 previous files.  Each run covers the whole prefix; scheduling is the caller's.
 """
@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinpulse.plans.game_reports import build_reports, cohort_threshold, report_cube
+from coinpulse.plans.game_reports import build_reports, cohort_threshold
 from coinpulse.schemas import GAME_REPORTS
 from coinpulse.session import new_work_dir
 from coinpulse.sources import fs, tables
@@ -25,7 +25,7 @@ def publish_reports(spark: SparkSession, reports: dict[str, DataFrame], output_d
                     parallel: int = 8) -> DataFrame:
     """Publish each report as ``<output_dir>/<name>.json``; return (report, rows).
 
-    The reports are small, independent jobs over the same cached cube, so they
+    The reports are small, independent jobs over the same records, so they
     are submitted from a few driver threads at once instead of one by one."""
     fs.mkdirs(spark, output_dir)
 
@@ -49,13 +49,7 @@ def refresh_reports(spark: SparkSession, input_path: str, output_dir: str,
     if not fs.has_data_files(spark, input_path):
         return spark.createDataFrame([], RESULT_SCHEMA)
     clicks = tables.clickstream(spark, input_path, skip_unreadable)
-    cube = report_cube(clicks).persist()
-    try:
-        threshold = cohort_threshold(cube)
-        result = publish_reports(spark, build_reports(cube, threshold), output_dir)
-    finally:
-        cube.unpersist()
-    return result
+    return publish_reports(spark, build_reports(clicks, cohort_threshold(clicks)), output_dir)
 
 
 def game_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

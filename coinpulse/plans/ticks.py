@@ -49,6 +49,16 @@ def latest_per_code(table: DataFrame) -> DataFrame:
             .select("code", "r.*"))
 
 
+def median_prices(table: DataFrame) -> DataFrame:
+    """Approximate median price per code and day.  The sketch works on doubles, so the
+    result is the stored price nearest to its estimate."""
+    keys = ["code", "trade_date"]
+    dated = table.select("code", TF.trade_date(F.col("trade_timestamp")).alias("trade_date"), "trade_price")
+    estimates = dated.groupBy(*keys).agg(F.percentile_approx("trade_price", 0.5, 10_000).alias("estimate"))
+    return (dated.join(estimates, keys).groupBy(*keys)
+            .agg(F.min_by("trade_price", F.abs(F.col("trade_price") - F.col("estimate"))).alias("median_price")))
+
+
 def daily_stats(table: DataFrame) -> DataFrame:
     ts, price = F.col("trade_timestamp"), F.col("trade_price")
     return (table.groupBy("code", TF.trade_date(ts).alias("trade_date"))
@@ -207,9 +217,7 @@ def tick_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tick_median_price_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate daily median trade price per code (bounded-memory sketch per group)."""
-    table = first_write_table(spark, tables_dir)
-    return (table.groupBy("code", TF.trade_date(F.col("trade_timestamp")).alias("trade_date"))
-            .agg(F.percentile_approx("trade_price", 0.5, 10_000).alias("median_price")))
+    return median_prices(first_write_table(spark, tables_dir))
 
 
 def tick_topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:

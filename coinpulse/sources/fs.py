@@ -7,6 +7,8 @@ driver's local disk.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -38,20 +40,24 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, hsrc = _fs(spark, src)
-    return bool(fs.rename(hsrc, _path(spark, dst)))
+def rename_new(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename ``src`` to ``dst``; fails if ``dst`` exists."""
+    _rename(spark, src, dst, "NONE")
 
 
 def rename_replace(spark: SparkSession, src: str, dst: str) -> None:
     """Rename ``src`` to ``dst``, atomically replacing an existing ``dst`` file."""
+    _rename(spark, src, dst, "OVERWRITE")
+
+
+def _rename(spark: SparkSession, src: str, dst: str, how: str) -> None:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hsrc, hdst = _path(spark, src), _path(spark, dst)
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(hsrc.toUri(), conf)
     rename_cls = jvm.org.apache.hadoop.fs.Options.Rename
     options = spark.sparkContext._gateway.new_array(rename_cls, 1)
-    options[0] = rename_cls.OVERWRITE
+    options[0] = getattr(rename_cls, how)
     context.rename(hsrc, hdst, options)
 
 
@@ -88,13 +94,16 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or replace) a small text file, such as a commit marker."""
-    fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
+    """Create or replace a small text file, such as a commit marker.  It is written under
+    another name first, so readers see the old text or the new one, never a part."""
+    fresh = f"{path}.{uuid.uuid4().hex[:12]}"
+    fs, hpath = _fs(spark, fresh)
+    out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename_replace(spark, fresh, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -7,6 +7,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coinpulse.sources import fs
 
@@ -30,22 +31,38 @@ def with_retries(action, attempts: int, what: str, base_delay: float = 1.0):
 def write_new(df: DataFrame, path: str, attempts: int, what: str, fmt: str = "parquet") -> None:
     """Write ``df`` to a folder that must not exist yet, retrying failed attempts.
 
-    An existing folder is never replaced; only the partial output of this call's
-    own failed attempt is removed before the next try."""
+    Each attempt writes a staging folder of its own beside ``path`` and then renames it,
+    so the folder appears complete or not at all, and one that another writer finished
+    first is neither replaced nor removed."""
     spark = df.sparkSession
     if fs.exists(spark, path):
         raise FileExistsError(f"{path} already exists; choose a new folder")
+    parent, name = path.rstrip("/").rsplit("/", 1)
 
     def attempt():
+        staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
         try:
-            df.write.mode("errorifexists").format(fmt).save(path)
+            df.write.format(fmt).save(staging)
+            fs.rename_new(spark, staging, path)
         except Exception:
-            fs.delete(spark, path)
+            fs.delete(spark, staging)
             raise
 
     with_retries(attempt, attempts, what)
 
 
+def append_batch(df: DataFrame, table: str, batch_id: int, partitions: tuple[str, ...] = (), attempts: int = 3) -> None:
+    """Add a micro-batch to ``table`` under partitions named after its stream and number.
+
+    A replayed batch replaces its own partitions and no others, so it never loses or
+    repeats rows.  Streams are told apart by the id in their checkpoint; a batch handed
+    over outside a stream belongs to the stream ``direct``."""
+    stream = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+    named = df.withColumns({"stream": F.lit(stream), "batch": F.lit(batch_id)})
+    with_retries(lambda: named.write.mode("overwrite").partitionBy(*partitions, "stream", "batch")
+                 .option("partitionOverwriteMode", "dynamic").parquet(table), attempts, f"append to {table}")
+
+
 def publish_json_lines(report: DataFrame, target_file: str) -> None:
     """Publish a small report as one JSON Lines file at ``target_file``, replacing
     the previous one.  NULL fields are omitted, an all-NULL row is ``{}`` and an
@@ -70,23 +87,23 @@ def write_quarantine(rejected: DataFrame, folder: str, attempts: int = 3) -> Non
 
 
 def publish_messages(messages: DataFrame, target: str, *, kafka_options: dict | None = None,
-                     topic: str | None = None, attempts: int = 5) -> None:
+                     topic: str | None = None, retries: int = 5) -> None:
     """Forward messages (a ``value`` column) to the tick topic, untouched and without a key.
 
     With ``kafka_options`` the rows go to a Kafka topic with all-replica
     acknowledgement and five producer retries; otherwise to a Parquet folder that
-    stands in for the topic.  A failed publish is retried up to ``attempts`` times;
-    a retry first removes the partial output of the failed attempt, so it never
-    duplicates rows.
+    stands in for the topic.  A failed write of that folder is retried up to ``retries``
+    times and never duplicates rows; on Kafka retrying is left to the producer, since
+    sending everything again would repeat what had arrived.
     """
     if kafka_options is not None:
         options = {"kafka.acks": "all", "kafka.retries": "5", "kafka.linger.ms": "0", **kafka_options}
         writer = messages.selectExpr("CAST(value AS STRING) AS value").write.format("kafka")
         for key, value in options.items():
             writer = writer.option(key, value)
-        with_retries(lambda: writer.option("topic", topic).save(), attempts, "topic publish")
+        writer.option("topic", topic).save()
         return
-    write_new(messages.select("value"), target, attempts, f"publish to {target}")
+    write_new(messages.select("value"), target, retries + 1, f"publish to {target}")
 
 
 class VersionedTable:

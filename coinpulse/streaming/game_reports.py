@@ -1,14 +1,12 @@
 """Continuously maintained game reports.
 
-Newly landed game-record files are read as a stream (the file source remembers
-which files it has processed in the checkpoint).  Each micro-batch folds its
-records into the report cube, stored as one version per batch, and republishes
-all twenty reports from the updated cube.  Because the cube keeps ``balance`` as
-a key, the cohort reports follow the threshold as it moves: they are recomputed
-from the cube, never from a stale cohort.
-
-A batch is applied at most once: the cube's current version names the last
-applied batch, so a replayed batch only republishes.
+Newly landed game-record files are read as a stream (the file source remembers which
+files it has processed in the checkpoint).  Each micro-batch appends its records to a
+store of their own, so what a batch writes grows with the batch alone, and republishes all
+twenty reports from that store: the cohort threshold moves as records arrive.
+
+A batch writes its own partition, named after the stream and the batch, so a stop in the
+middle loses nothing and a replay puts the same rows in the same place.
 """
 
 from __future__ import annotations
@@ -18,11 +16,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinpulse.plans.game_reports import build_reports, cohort_threshold, merge_cubes, report_cube
+from coinpulse.plans.game_reports import build_reports, cohort_threshold
 from coinpulse.plans.refresh import RESULT_SCHEMA, publish_reports
-from coinpulse.schemas import GAME_COLUMNS, GAME_REPORTS, LANDED_GAME_SCHEMA
+from coinpulse.schemas import GAME_COLUMNS, GAME_REPORTS, GAME_SCHEMA, LANDED_GAME_SCHEMA
 from coinpulse.session import new_work_dir
 from coinpulse.sources import fs
+from coinpulse.sources.sinks import append_batch
 from coinpulse.sources.tables import narrow_remaining_times
 
 
@@ -31,8 +30,8 @@ class IncrementalReports:
     root: str
 
     @property
-    def cube_dir(self) -> str:
-        return f"{self.root}/cube"
+    def store(self) -> str:
+        return f"{self.root}/records"
 
     @property
     def output_dir(self) -> str:
@@ -42,24 +41,11 @@ class IncrementalReports:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def _current(self, spark: SparkSession) -> int | None:
-        text = fs.read_text(spark, f"{self.cube_dir}/_current")
-        return int(text) if text and text.strip() else None
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = self._current(spark)
-        if current != batch_id:
-            fresh = report_cube(narrow_remaining_times(batch.select(*GAME_COLUMNS)))
-            cube = fresh if current is None else merge_cubes(
-                [spark.read.parquet(f"{self.cube_dir}/batch={current}"), fresh])
-            cube.write.mode("overwrite").parquet(f"{self.cube_dir}/batch={batch_id}")
-            fs.write_text(spark, f"{self.cube_dir}/_current", str(batch_id))
-        cube = spark.read.parquet(f"{self.cube_dir}/batch={batch_id}").persist()
-        try:
-            publish_reports(spark, build_reports(cube, cohort_threshold(cube)), self.output_dir)
-        finally:
-            cube.unpersist()
+        append_batch(batch.select(*GAME_COLUMNS), self.store, batch_id)
+        clicks = narrow_remaining_times(spark.read.schema(GAME_SCHEMA).parquet(self.store))
+        publish_reports(spark, build_reports(clicks, cohort_threshold(clicks)), self.output_dir)
 
     def start(self, records: DataFrame, trigger: dict | None = None):
         writer = (records.writeStream.foreachBatch(self.process_batch)

@@ -3,28 +3,22 @@
 Each micro-batch (``foreachBatch``):
 
 1. decodes and validates the messages; rejected ones go, unchanged and with their
-   partition and offset, to the quarantine folder (one sub-folder per batch);
+   partition and offset, to the quarantine table;
 2. records messages, valid and rejected counts per topic partition;
 3. optionally keeps only allowlisted codes;
-4. reduces the batch to one row per (code, trade_timestamp) by arrival order and
-   merges it with the stored rows of the touched trade dates, keeping the first
-   (or last) arrival per key.  The table stores each row's arrival position, so
-   the merge gives the same answer whatever the split into batches, and a
-   replayed batch changes nothing;
-5. rewrites only the touched ``trade_date`` partitions (staged first, then swapped
-   in with a dynamic partition overwrite), retrying a failed write up to three
-   times before failing the batch so that the stream replays it;
-6. optionally refreshes the price board and the one-minute candles.
-
-Progress lives in the stream checkpoint, so a restarted query resumes after the
-last committed batch.  Staging for a batch is kept until the batch commits: a
-batch that died half-way through the swap is finished from its staging copy
-when it is replayed.
+4. reduces the batch to one row per (code, trade_timestamp) by arrival order and appends
+   these rows, with their arrival position, to the tick table;
+5. appends the newest tick of each code to the price board.
+
+What a batch writes grows with the batch, never with what is stored.  Readers pick the
+first (or last) arrival per key over all batches, which gives the same answer whatever the
+split into batches, also when an earlier arrival lands in a later batch.  Every write goes
+to partitions named after the stream and the batch: a batch that stopped half-way is
+replayed from the stream checkpoint into the same place.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,27 +28,26 @@ from coinpulse.functions import ticks as TF
 from coinpulse.operators.keyed import pick_per_key
 from coinpulse.plans.ticks import latest_per_code, minute_candles
 from coinpulse.schemas import (
-    DEFAULT_TICK_ALLOWLIST, TICK_FIELDS, TICK_KEY, TICK_MESSAGE_SCHEMA, TICK_PAYLOAD)
+    DEFAULT_TICK_ALLOWLIST, PRICE_TYPE, TICK_FIELDS, TICK_KEY, TICK_MESSAGE_SCHEMA, TICK_PAYLOAD, TICK_TIME_FIELDS)
 from coinpulse.session import new_work_dir
 from coinpulse.sources import fs
-from coinpulse.sources.sinks import with_retries, write_new
-from coinpulse.sources.tables import spread
+from coinpulse.sources.sinks import append_batch
 
 ARRIVAL_COLUMNS = ["arrival_time", "arrival_partition", "arrival_offset"]
 BOARD_COLUMNS = ["code", "trade_timestamp", "trade_price", "change", "change_rate", "timestamp"]
-TABLE_COLUMNS = TICK_FIELDS + ARRIVAL_COLUMNS + ["trade_date"]
+STORED_SCHEMA = ", ".join(
+    f"{f} {'string' if f in ('code', 'change') else 'long' if f in TICK_TIME_FIELDS else PRICE_TYPE.simpleString()}" for f in TICK_FIELDS
+) + ", arrival_time timestamp, arrival_partition int, arrival_offset long"
 
 
 @dataclass
 class TickIngest:
-    """Where an ingest keeps its tables, and how it merges."""
+    """Where an ingest keeps its tables, and which arrival wins."""
 
     root: str
     policy: str = "first"
     allowlist: list[str] | None = None
     write_attempts: int = 3
-    with_board: bool = False
-    with_candles: bool = False
     batches: list[int] = field(default_factory=list)
 
     @property
@@ -73,140 +66,42 @@ class TickIngest:
     def board(self) -> str:
         return f"{self.root}/board"
 
-    @property
-    def candles(self) -> str:
-        return f"{self.root}/candles"
-
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def staging(self, name: str, batch_id: int) -> str:
-        """A new staging folder for one attempt at one batch."""
-        return f"{self.root}/_staging/{name}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-
-    def completed_staging(self, spark: SparkSession, name: str, batch_id: int) -> str | None:
-        """Staging left complete by an earlier attempt at this batch, if any."""
-        folder = f"{self.root}/_staging/{name}/batch={batch_id}"
-        for entry in sorted(fs.list_names(spark, folder)):
-            if fs.exists(spark, f"{folder}/{entry}/_SUCCESS"):
-                return f"{folder}/{entry}"
-        return None
-
     # -- one micro-batch ---------------------------------------------------------------
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        checked = TF.validate(spread(batch)).persist()
+        checked = TF.validate(batch).persist()
         try:
-            self._write_rejects(checked, batch_id)
-            self._write_partition_counts(checked, batch_id)
-            valid = checked.where(F.col("is_valid"))
+            is_valid = F.col("is_valid")
+            self._append(checked.where(~is_valid).select(
+                "kafka_partition", "kafka_offset", "broker_time", "value", "reject_reason"), self.quarantine, batch_id)
+            self._append(checked.groupBy("kafka_partition").agg(
+                F.count(F.lit(1)).alias("messages"), F.sum(is_valid.cast("long")).alias("valid"),
+                F.sum((~is_valid).cast("long")).alias("rejected")), self.partition_counts, batch_id)
+            valid = checked.where(is_valid)
             if self.allowlist is not None:
                 valid = valid.where(F.col("code").isin(list(self.allowlist)))
-            merged, created = self._merge(spark, valid, batch_id)
-            if merged is not None:
-                if self.with_board:
-                    self._refresh_board(spark, merged, batch_id)
-                if self.with_candles:
-                    self._refresh_candles(spark, merged, batch_id)
-            if created:
-                fs.delete(spark, created)
+            reduced = self._winners(valid.select(
+                *TICK_FIELDS, F.col("broker_time").alias("arrival_time"), F.col("kafka_partition").alias("arrival_partition"),
+                F.col("kafka_offset").alias("arrival_offset")))
+            dated = reduced.withColumn("trade_date", TF.trade_date(F.col("trade_timestamp")))
+            self._append(dated, self.table, batch_id, ("trade_date",))
+            newest = reduced.groupBy("code").agg(F.max_by(
+                F.struct(*[c for c in reduced.columns if c != "code"]), "trade_timestamp").alias("tick")).select("code", "tick.*")
+            self._append(newest, self.board, batch_id)
         finally:
             checked.unpersist()
         self.batches.append(batch_id)
 
-    def _write_rejects(self, checked: DataFrame, batch_id: int) -> None:
-        rejected = (checked.where(~F.col("is_valid"))
-                    .select("kafka_partition", "kafka_offset", "broker_time", "value", "reject_reason")
-                    .withColumn("batch_id", F.lit(batch_id)))
-        with_retries(lambda: rejected.write.mode("overwrite").partitionBy("batch_id")
-                     .option("partitionOverwriteMode", "dynamic").parquet(self.quarantine), self.write_attempts, "quarantine write")
-
-    def _write_partition_counts(self, checked: DataFrame, batch_id: int) -> None:
-        valid = F.col("is_valid").cast("long")
-        counts = (checked.groupBy("kafka_partition")
-                  .agg(F.count(F.lit(1)).alias("messages"), F.sum(valid).alias("valid"),
-                       F.sum(1 - valid).alias("rejected"))
-                  .withColumn("batch_id", F.lit(batch_id)))
-        with_retries(lambda: counts.write.mode("overwrite").partitionBy("batch_id")
-                     .option("partitionOverwriteMode", "dynamic").parquet(self.partition_counts), self.write_attempts, "partition count write")
-
-    def _merge(self, spark: SparkSession, valid: DataFrame, batch_id: int):
-        """Merge the batch into the tick table; returns (merged rows, staging folder this
-        call created, or None when an earlier attempt's complete staging was reused)."""
-        staging = self.completed_staging(spark, "ticks", batch_id)
-        created = None
-        if staging is None:
-            staging = self.staging("ticks", batch_id)
-            incoming = valid.select(
-                *TICK_FIELDS,
-                F.col("broker_time").alias("arrival_time"),
-                F.col("kafka_partition").alias("arrival_partition"),
-                F.col("kafka_offset").alias("arrival_offset"),
-                TF.trade_date(F.col("trade_timestamp")).alias("trade_date"))
-            order = F.struct(*ARRIVAL_COLUMNS)
-            reduced = pick_per_key(incoming, TICK_KEY, order,
-                                   TICK_PAYLOAD + ARRIVAL_COLUMNS + ["trade_date"], self.policy).persist()
-            try:
-                dates = [row["trade_date"] for row in reduced.select("trade_date").distinct().collect()]
-                if not dates:
-                    return None, None
-                candidates = reduced
-                stored = self._read_dates(spark, self.table, dates)
-                if stored is not None:
-                    candidates = stored.select(*TABLE_COLUMNS).unionByName(reduced.select(*TABLE_COLUMNS))
-                merged = pick_per_key(candidates, TICK_KEY, order,
-                                      TICK_PAYLOAD + ARRIVAL_COLUMNS + ["trade_date"], self.policy)
-                write_new(merged, staging, self.write_attempts, "tick table staging write")
-                created = staging
-            finally:
-                reduced.unpersist()
-        staged = spark.read.parquet(staging)
-        with_retries(lambda: staged.write.mode("overwrite").partitionBy("trade_date")
-                     .option("partitionOverwriteMode", "dynamic").parquet(self.table),
-                     self.write_attempts, "tick table swap")
-        return staged, created
-
-    @staticmethod
-    def _read_dates(spark: SparkSession, table: str, dates: list) -> DataFrame | None:
-        """Rows of the given trade-date partitions only.  Opening the partition folders
-        directly avoids listing every file of a long-lived table on each batch."""
-        folders = [f"{table}/trade_date={d.isoformat()}" for d in dates]
-        present = [f for f in folders if fs.exists(spark, f)]
-        if not present:
-            return None
-        return spark.read.option("basePath", table).parquet(*present)
-
-    def _refresh_board(self, spark: SparkSession, merged: DataFrame, batch_id: int) -> None:
-        """New board row per touched code: the largest key among the old board row
-        and the merged rows of this batch (a merged row replaces the old row of the
-        same key, in case an earlier arrival changed it)."""
-        staging = self.staging("board", batch_id)
-        touched = merged.select(*BOARD_COLUMNS)
-        candidates = touched
-        if fs.has_data_files(spark, self.board):
-            old = spark.read.parquet(self.board).select(*BOARD_COLUMNS)
-            kept = old.join(touched.select(*TICK_KEY), TICK_KEY, "left_anti")
-            candidates = kept.unionByName(touched)
-        board = latest_per_code(candidates).select(*BOARD_COLUMNS)
-        write_new(board, staging, self.write_attempts, "board staging write")
-        with_retries(lambda: spark.read.parquet(staging).write.mode("overwrite").parquet(self.board),
-                     self.write_attempts, "board swap")
-        fs.delete(spark, staging)
-
-    def _refresh_candles(self, spark: SparkSession, merged: DataFrame, batch_id: int) -> None:
-        """Recompute the candles of every touched trade date from the tick table."""
-        dates = [row["trade_date"] for row in merged.select("trade_date").distinct().collect()]
-        ticks = self._read_dates(spark, self.table, dates)
-        candles = minute_candles(ticks).withColumn(
-            "trade_date", TF.trade_date(F.unix_millis(F.col("minute_start"))))
-        staging = self.staging("candles", batch_id)
-        write_new(candles, staging, self.write_attempts, "candle staging write")
-        with_retries(lambda: spark.read.parquet(staging).write.mode("overwrite")
-                     .partitionBy("trade_date").option("partitionOverwriteMode", "dynamic")
-                     .parquet(self.candles), self.write_attempts, "candle swap")
-        fs.delete(spark, staging)
+    def _append(self, rows: DataFrame, table: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
+        append_batch(rows, table, batch_id, partitions, self.write_attempts)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        """One row per key: that of the first or last arrival."""
+        return pick_per_key(rows, TICK_KEY, F.struct(*ARRIVAL_COLUMNS), TICK_PAYLOAD + ARRIVAL_COLUMNS, self.policy)
 
     # -- the streaming query -----------------------------------------------------------
 
@@ -217,8 +112,25 @@ class TickIngest:
         writer = writer.trigger(**(trigger or {"availableNow": True}))
         return writer.start()
 
+    # -- readers; all give an empty table before the first valid message -----------------
+
+    def _stored(self, spark: SparkSession, table: str) -> DataFrame:
+        if not fs.has_data_files(spark, table):
+            return spark.createDataFrame([], STORED_SCHEMA)
+        return spark.read.schema(STORED_SCHEMA).parquet(table)
+
     def read_table(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.table).select(*TICK_FIELDS)
+        """The tick table: one row per (code, trade_timestamp)."""
+        return self._winners(self._stored(spark, self.table)).select(*TICK_FIELDS)
+
+    def read_board(self, spark: SparkSession) -> DataFrame:
+        """The newest tick of each code, from one row per code and batch."""
+        return latest_per_code(self._winners(self._stored(spark, self.board))).select(*BOARD_COLUMNS)
+
+    def read_candles(self, spark: SparkSession) -> DataFrame:
+        """One-minute candles, a view of the tick table and so always as current."""
+        return minute_candles(self.read_table(spark)).select(
+            "code", "minute_start", "open", "high", "low", "close", "ticks")
 
 
 def file_tick_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -279,13 +191,12 @@ def tick_ingest_allowlist_upsert(spark: SparkSession, tables_dir: str) -> DataFr
 def tick_latest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the price board current while the topic streams in."""
     ingest = run_ingest(spark, tables_dir,
-                        TickIngest(new_work_dir(spark, "ticks-board"), with_board=True))
-    return spark.read.parquet(ingest.board).select(*BOARD_COLUMNS)
+                        TickIngest(new_work_dir(spark, "ticks-board")))
+    return ingest.read_board(spark)
 
 
 def tick_candles_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep one-minute candles current while the topic streams in."""
     ingest = run_ingest(spark, tables_dir,
-                        TickIngest(new_work_dir(spark, "ticks-candles"), with_candles=True))
-    return spark.read.parquet(ingest.candles).select(
-        "code", "minute_start", "open", "high", "low", "close", "ticks")
+                        TickIngest(new_work_dir(spark, "ticks-candles")))
+    return ingest.read_candles(spark)

@@ -29,9 +29,8 @@ def as_map(df, key, value):
 @pytest.fixture(scope="module")
 def small(spark):
     clicks = narrow_remaining_times(spark.createDataFrame(SMALL, GAME_SCHEMA))
-    cube = G.report_cube(clicks).persist()
-    threshold = G.cohort_threshold(cube)
-    return cube, threshold, G.build_reports(cube, threshold)
+    threshold = G.cohort_threshold(clicks)
+    return clicks, threshold, G.build_reports(clicks, threshold)
 
 
 def test_threshold_keeps_ties(small):
@@ -90,10 +89,9 @@ def odd_rows():
 
 def test_odd_rows(spark):
     clicks = narrow_remaining_times(spark.createDataFrame(odd_rows(), GAME_SCHEMA))
-    cube = G.report_cube(clicks).persist()
-    threshold = G.cohort_threshold(cube)
+    threshold = G.cohort_threshold(clicks)
     assert threshold == 20.0
-    r = G.build_reports(cube, threshold)
+    r = G.build_reports(clicks, threshold)
     # A null element is a pick with a NULL coin; truncated or non-array text gives none.
     assert as_map(r["coin_ratio"], "coin", "count") == {"BTC": 1, None: 1}
     # Out-of-range remaining time becomes NULL after narrowing.
@@ -109,15 +107,31 @@ def test_odd_rows(spark):
 
 def test_empty_and_null_balances(spark):
     empty = narrow_remaining_times(spark.createDataFrame([], GAME_SCHEMA))
-    cube = G.report_cube(empty)
-    assert G.cohort_threshold(cube) is None
-    r = G.build_reports(cube, None)
+    assert G.cohort_threshold(empty) is None
+    r = G.build_reports(empty, None)
     assert r["avg_balance"].count() == 1 and r["avg_balance"].first().avg_balance is None
     assert r["page_time_avg"].count() == 1
     assert r["top_10_percent_avg_sell_time_by_category"].count() == 1
     assert r["coin_ratio"].count() == 0 and r["top_10_percent_leverage_ratio"].count() == 0
     nulls = narrow_remaining_times(spark.createDataFrame(
         [("a", None, None, None, None, None, None, None, 1, True, True, None)], GAME_SCHEMA))
-    cube = G.report_cube(nulls)
-    assert G.cohort_threshold(cube) is None
-    assert G.build_reports(cube, None)["top_10_percent_leverage_ratio"].count() == 0
+    assert G.cohort_threshold(nulls) is None
+    assert G.build_reports(nulls, None)["top_10_percent_leverage_ratio"].count() == 0
+
+
+def test_trailing_text_and_large_times(spark):
+    # Made-up damaged texts: each holds a complete value with more text behind it.
+    big = 2 ** 63 - 1
+    rows = [("a", '["BTC"] x]', 1, 1, big, slot("BTC", 1) + " junk}", None, None, 1, True, True, 1.0),
+            ("b", '["ETH"]', 1, 1, big, slot("ETH", 2), None, None, 1, True, True, 2.0)]
+    clicks = narrow_remaining_times(spark.createDataFrame(rows, GAME_SCHEMA))
+    r = G.build_reports(clicks, G.cohort_threshold(clicks))
+    assert as_map(r["coin_ratio"], "coin", "count") == {"ETH": 1}
+    assert as_map(r["coin_avg_sell_time"], "coin", "avg_sell_time") == {"ETH": 2.0}
+    assert r["page_time_avg"].first().avg_time_3 == float(big)
+
+
+def test_a_report_reads_only_its_columns(spark, scratch_dir):
+    spark.createDataFrame(SMALL, GAME_SCHEMA).write.parquet(f"{scratch_dir}/game_records.parquet")
+    plan = G.avg_balance(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<balance:double>" in plan

@@ -23,8 +23,8 @@ def test_rank_position_is_exact():
        st.sampled_from([0.1, 0.5, 0.9, 1.0]))
 def test_matches_sorting(spark, values, q):
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    # Tiny limits force the histogram passes that large inputs take.
-    got = rank_value(df, q=q, final_distinct=2, buckets=4)
+    # Few buckets force many passes.
+    got = rank_value(df, q=q, buckets=4)
     assert got == brute(values, q)
 
 
@@ -32,7 +32,7 @@ def test_infinities_and_heavy_ties(spark):
     values = [float("inf")] * 3 + [7.0] * 50 + [-float("inf")] + [float(i) for i in range(20)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     for q in (0.01, 0.5, 0.9, 0.99, 1.0):
-        assert rank_value(df, q=q, final_distinct=1, buckets=3) == brute(values, q)
+        assert rank_value(df, q=q, buckets=3) == brute(values, q)
 
 
 def test_weights(spark):
@@ -40,6 +40,6 @@ def test_weights(spark):
     df = spark.createDataFrame(rows, "v double, w long")
     expanded = [v for v, w in rows for _ in range(w)]
     for q in (0.1, 0.5, 0.6, 0.9):
-        assert rank_value(df, q=q, weight="w", final_distinct=1, buckets=2) == brute(expanded, q)
+        assert rank_value(df, q=q, weight="w", buckets=2) == brute(expanded, q)
     assert rank_value(df.limit(0), q=0.9, weight="w") is None
     assert math.isinf(rank_value(spark.createDataFrame([(float("inf"),)], "v double"), q=0.5))

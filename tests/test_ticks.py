@@ -101,8 +101,7 @@ def test_stream_matches_batch_and_replay(spark, scratch_dir, policy):
     os.makedirs(landing)
     land(spark, landing, CASE)
     allow = None if policy == "first" else ["KRW-BTC", "KRW-ETH"]
-    ingest = TickIngest(os.path.join(scratch_dir, "out"), policy=policy, allowlist=allow,
-                        with_board=True, with_candles=True)
+    ingest = TickIngest(os.path.join(scratch_dir, "out"), policy=policy, allowlist=allow)
     stream = file_tick_stream(spark, os.path.join(landing, "*.parquet"), max_files_per_trigger=1)
     ingest.start(stream).awaitTermination()
     assert len(ingest.batches) == 2
@@ -115,9 +114,14 @@ def test_stream_matches_batch_and_replay(spark, scratch_dir, policy):
     assert tuple(counts) == (7, 6)
     # Replaying the last batch changes nothing.
     before = sorted(map(tuple, ingest.read_table(spark).collect()))
-    ingest.process_batch(messages(spark, [r for r in CASE if r[1] == 1]), 1)
+    [stream_name] = {r[0] for r in spark.read.parquet(ingest.table).select("stream").distinct().collect()}
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", stream_name)
+    try:
+        ingest.process_batch(messages(spark, [r for r in CASE if r[1] == 1]), 1)
+    finally:
+        spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
     assert sorted(map(tuple, ingest.read_table(spark).collect())) == before
-    board = {r["code"]: r["trade_timestamp"] for r in spark.read.parquet(ingest.board).collect()}
+    board = {r["code"]: r["trade_timestamp"] for r in ingest.read_board(spark).collect()}
     assert board["KRW-BTC"] == 1000 and board["KRW-ETH"] == 2000
 
 
@@ -136,3 +140,32 @@ def test_stream_restart_resumes(spark, scratch_dir):
     resumed.start(stream()).awaitTermination()
     assert resumed.batches == [1]
     assert keyed(resumed.read_table(spark)) == keyed(K.tick_table(K.valid_ticks(messages(spark)), "first"))
+
+
+def test_nested_keys_trailing_text_and_absent_change(spark):
+    # Made-up messages: a nested price before the real one, text after the object, no change.
+    good = tick("KRW-BTC", 1000, 1001, 1.0)
+    rows = [(1, 0, good.replace('"trade_price": 1.0', '"inner": {"trade_price": 9e-1}, "trade_price": 5e-1')),
+            (2, 0, good + good), (3, 0, good.replace('"change": "RISE"', '"other": "RISE"')),
+            (4, 0, good.replace('"trade_price": 1.0', '"trade_price": 593184.0'))]
+    checked = {r["kafka_offset"]: r for r in TF.validate(messages(spark, rows)).collect()}
+    assert float(checked[1]["trade_price"]) == 0.5
+    assert [checked[i]["reject_reason"] for i in (2, 3)] == ["not_json", "bad_change"]
+    assert TF.decode(messages(spark, rows)).where("kafka_offset = 4").first()["trade_price"] == "593184.0"
+
+
+def test_microseconds_and_no_valid_message(spark, scratch_dir):
+    ingest = TickIngest(os.path.join(scratch_dir, "out"))
+    ingest.process_batch(messages(spark, [(1, 0, "[]")]), 0)
+    assert ingest.read_table(spark).count() == ingest.read_board(spark).count() == ingest.read_candles(spark).count() == 0
+    late = 1_772_000_000_000_000  # microseconds where milliseconds belong
+    ingest.process_batch(messages(spark, [(2, 0, tick("KRW-BTC", late, late, 1.0))]), 1)
+    assert keyed(ingest.read_table(spark)) == {("KRW-BTC", late): late}
+
+
+def test_an_earlier_arrival_in_a_later_batch_wins(spark, scratch_dir):
+    ingest = TickIngest(os.path.join(scratch_dir, "out"))
+    ingest.process_batch(messages(spark, [(9, 0, tick("KRW-BTC", 1000, 9, 1.0))]), 0)
+    ingest.process_batch(messages(spark, [(2, 0, tick("KRW-BTC", 1000, 2, 1.0))]), 1)
+    assert keyed(ingest.read_table(spark)) == {("KRW-BTC", 1000): 2}
+    assert ingest.read_board(spark).first()["timestamp"] == 2
