@@ -117,8 +117,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     Returns one row per row of ``docs``: doc_id, n_shingles, component_id (smallest doc_id
     reachable over links), kept (whether that is the row's own id) and text_hash (xxhash64,
     to tell rows with the same id apart).  Equal sets are one node, so copies cost nothing
-    further.  A text without words is linked with nothing.  Rows with the same id and text are in one group and alike; a NULL id is never smallest,
-    and a group of NULL ids only has a NULL component_id and is kept.
+    further.  A text without words is linked with nothing.  Rows with the same id and text
+    are alike; a NULL id is never smallest, and a group of NULL ids only has a NULL
+    component_id and is kept.
 
     Two texts at exactly 75 percent miss each other in all bands once in 200,000 times;
     more similar ones less often.

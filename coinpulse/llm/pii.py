@@ -110,7 +110,7 @@ def hidden_spans(text: str) -> list[tuple[int, int, int]]:
     back = lambda i: _source_of(i, at, source)
     base = base_spans(text)
     found = [(back(s)[0], kind, back(e - 1)[1]) for s, kind, e in base_spans("".join(pieces))]
-    return [(s, kind, e) for s, kind, e in found if not any(a < e and s < b for a, _, b in base)]
+    return [(s, kind, e) for s, kind, e in found if not any(a <= s and e <= b for a, _, b in base)]
 
 
 def _source_of(i: int, at: list[int], source: list[int]) -> tuple[int, int]:
@@ -133,7 +133,7 @@ def _find(texts: pd.Series) -> pd.DataFrame:
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Personal data in every text: doc_id, kinds, starts and ends, in order of start.
 
-    Disguised finds have kinds that begin with ``hidden_`` and never overlap a plain find.
+    Disguised finds have kinds that begin with ``hidden_`` and are never part of a plain find, though they may extend one.
     NULL texts have none; repeated rows are kept.  Offsets are code points, end exclusive.
     """
     return (docs.select(F.col(id_col).alias("doc_id"), F.pandas_udf(_find, FOUND)(text_col).alias("found"))
