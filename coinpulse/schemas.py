@@ -59,18 +59,6 @@ TICK_FIELDS = TICK_KEY + TICK_PAYLOAD
 TICK_PRICE_FIELDS = ["high_price", "low_price", "trade_price", "change_price", "change_rate"]
 TICK_TIME_FIELDS = ["trade_timestamp", "timestamp"]
 
-TICK_SCHEMA = T.StructType([
-    T.StructField("code", T.StringType()),
-    T.StructField("trade_timestamp", T.LongType()),
-    T.StructField("timestamp", T.LongType()),
-    T.StructField("high_price", PRICE_TYPE),
-    T.StructField("low_price", PRICE_TYPE),
-    T.StructField("trade_price", PRICE_TYPE),
-    T.StructField("change", T.StringType()),
-    T.StructField("change_price", PRICE_TYPE),
-    T.StructField("change_rate", PRICE_TYPE),
-])
-
 # Markets whose ticks the upsert ingest keeps by default (exact, case-sensitive codes).
 DEFAULT_TICK_ALLOWLIST = [
     "KRW-BTC", "KRW-ETH", "KRW-DOGE", "KRW-BIGTIME", "KRW-SUI",
