@@ -32,7 +32,8 @@ LOOK_ALIKES = dict(zip("АВЕКМНОРСТХасеорхуіјѕԁһΑΒΕΖΗ
 DIGIT_WORDS = dict(zip("zero oh one two three four five six seven eight nine".split(), "00123456789", strict=True))
 PLAIN = LOOK_ALIKES | {c: str(unicodedata.digit(c)) for c in map(chr, range(0x660, 0x1FBFA)) if c.isdecimal()} | {
     chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)}  # full-width forms
-UNUSUAL = re.compile(f"[{re.escape(''.join(sorted(PLAIN)))}]")
+#: From Greek on; every character in PLAIN is among these.
+UNUSUAL = re.compile("[\u0370-\U0010ffff]")
 TO_PLAIN = str.maketrans(PLAIN)
 
 WORD = r"[A-Za-z0-9_%+-]+"
@@ -40,8 +41,8 @@ AT = r"(?:\s*[\[({<]\s*at\s*[\])}>]\s*|\s+at\s+|\s*@\s*)"
 DOT = r"(?:\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+|\.)"
 DISGUISED_EMAIL = re.compile(rf"(?i){WORD}(?:{DOT}{WORD})*(?P<at>{AT}){WORD}(?:{DOT}{WORD})+")
 AT_OR_DOT = re.compile(rf"(?i)(?P<at>{AT})|{DOT}")
-DOT_HINT = re.compile(r"(?i)\bdot\b|[\[({<]\s*at\s*[\])}>]")
-SPELLED = re.compile(rf"(?i)\b(?:(?:{'|'.join(DIGIT_WORDS)})\b[\s,-]*){{7,}}")
+AT_HINT = re.compile(r"[\[({<]\s*at\s*[\])}>]")
+SPELLED = re.compile(rf"(?i)\b(?=[efnostz])(?:(?:{'|'.join(DIGIT_WORDS)})\b[\s,-]*){{7,}}")
 DIGIT_WORD = re.compile(rf"(?i)({'|'.join(DIGIT_WORDS)})[\s,-]*")
 
 
@@ -75,7 +76,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 def rewrites(text: str) -> list[tuple[int, int, str]]:
     """(start, end, plain form) of the disguised places of a text, in order, not overlapping."""
     found = []
-    if DOT_HINT.search(text):
+    if "dot" in (lower := text.lower()) or AT_HINT.search(lower):
         for whole in DISGUISED_EMAIL.finditer(text):
             found += [(m.start(), m.end(), "@" if m["at"] else ".") for m in AT_OR_DOT.finditer(text, *whole.span()) if m[0] not in ("@", ".")]
     for run in SPELLED.finditer(text):
