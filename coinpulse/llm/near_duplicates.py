@@ -4,8 +4,10 @@ A text is the set of its five-word shingles.  Its sketch has registers that hold
 minima of hashed shingles on an exponential scale; similar sets agree in many registers.
 Texts that agree in all registers of a band meet in a bucket.  There each is compared with
 one pivot, then with members of other groups only, so a bucket of copies costs one
-comparison per copy.  A comparison first estimates the similarity from both sketches by
-maximum likelihood; what may be similar enough is confirmed on the full sets.
+comparison per copy.  Of the latter pairs, parities rule out most: a set's shingles are dealt
+over places, and each place keeps whether it got an odd number.  Two sets differ in at least
+as many shingles as places.  A comparison first estimates the similarity from both sketches
+by maximum likelihood; what may be similar enough is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ BANDS, BAND_SIZE = 32, 4
 BASE, RATE, TOP = 1.001, 20.0, 2**16 - 1
 #: Odd multipliers make a permutation of the 32-bit numbers each, one per register.
 MULTIPLIERS = np.random.default_rng(11).integers(0, 2**31, BANDS * BAND_SIZE).astype(np.uint32) * np.uint32(2) + np.uint32(1)
-SKETCH = "n_shingles long, node binary, registers binary, bands array<long>"
+#: Places for parities, in 64-bit numbers.
+PARITY_LONGS = 16
+SKETCH = "n_shingles long, node binary, registers binary, bands array<long>, parities array<long>"
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -56,6 +60,12 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(smallest) / np.log(BASE)), 0, TOP).astype(np.uint16)
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """A bit for each place: whether an odd number of the hashes falls there."""
+    counts = np.bincount((hashes % np.uint64(64 * PARITY_LONGS)).astype(np.int64), minlength=64 * PARITY_LONGS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Most likely Jaccard similarity of pairs of sets, given rows of registers and sizes.
 
@@ -80,12 +90,12 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
     for text in texts:
         hashes = shingles(text)
         if not len(hashes):
-            rows.append((0, None, None, None))
+            rows.append((0, None, None, None, None))
             continue
         sketch = registers(hashes)
         bands = sketch.reshape(BANDS, BAND_SIZE).astype(np.int64) @ np.array([2**48, 2**32, 2**16, 1])
-        rows.append((len(hashes), blake2b(hashes.tobytes(), digest_size=16).digest(), sketch.tobytes(), bands))
-    return pd.DataFrame(rows, columns=["n_shingles", "node", "registers", "bands"])
+        rows.append((len(hashes), blake2b(hashes.tobytes(), digest_size=16).digest(), sketch.tobytes(), bands, parities(hashes)))
+    return pd.DataFrame(rows, columns=["n_shingles", "node", "registers", "bands", "parities"])
 
 
 def _sets(texts: pd.Series) -> pd.DataFrame:
@@ -129,14 +139,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
                         .select("doc_id", "text_hash", "s.*"))
     nodes = rows.filter("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers"),
-        F.first("bands").alias("bands"))
+        F.first("bands").alias("bands"), F.first("parities").alias("parities"))
     bands = nodes.select("node", F.posexplode("bands").alias("number", "registers")).select("node", F.xxhash64("number", "registers").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("members")).filter("members > 1")
+    shared = bands.groupBy("band").agg(F.min_by("node", F.xxhash64("band", "node")).alias("pivot"), F.count("*").alias("members")).filter("members > 1")
     members = checkpointed(bands.join(shared, "band").select("band", "node", "pivot"))
 
     met = members.select("node").distinct()
-    candidates = checkpointed(nodes.join(met, "node").select("node", "doc_id", "n", "registers"))
-    wanted = candidates.select("doc_id").distinct()
+    candidates = checkpointed(nodes.join(met, "node").select("node", "n", "registers", "parities"))
+    wanted = nodes.join(met, "node").select("doc_id").distinct()
     sets = checkpointed(
         texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
         .select(F.pandas_udf(_sets, "node binary, shingles binary")("text").alias("s")).select("s.*")
@@ -152,15 +162,15 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
 
     links = checkpointed(confirmed(members.filter("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()))
     groups = connected_components(links)
-    placed = (members.join(groups, "node", "left").join(candidates.select("node", "n"), "node")
-              .select("band", "node", "n", F.coalesce("root", "node").alias("root")))
+    placed = members.join(groups, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("band")
-    open_members = checkpointed(placed.join(mixed, "band"))
-    others = open_members.select(F.col("band").alias("other"), F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    # Sets whose sizes differ too much cannot be similar enough.
-    across = (open_members.select("band", F.col("node").alias("a"), "n", "root")
-              .join(others, F.expr(f"band = other and root < root_b and 100 * n >= {percent} * n_b and 100 * n_b >= {percent} * n"))
-              .select("a", "b").distinct())
+    open_members = checkpointed(placed.join(mixed, "band").join(candidates.select("node", "n", "parities"), "node"))
+    others = open_members.select(*(F.col(c).alias(f"{c}_b") for c in open_members.columns))
+    # Similar enough sets differ in few shingles, measured by their sizes.
+    differing = " + ".join(f"bit_count(parities[{i}] ^ parities_b[{i}])" for i in range(PARITY_LONGS))
+    across = (open_members.join(others, F.expr(
+                  f"band = band_b and root < root_b and {100 + percent} * ({differing}) <= {100 - percent} * (n + n_b)"))
+              .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
     groups = connected_components(links.unionAll(confirmed(across)))
 
     smallest = (nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))

@@ -62,6 +62,15 @@ def test_similarity_estimates(spark):
     assert (np.maximum(near_duplicates.registers(a), near_duplicates.registers(b)) == near_duplicates.registers(both)).all()
 
 
+def test_parities_never_overstate_a_difference():
+    random = np.random.default_rng(6)
+    for size in (1, 100, 5000):
+        a, b = (np.unique(random.integers(0, 3 * size, size).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for _ in "ab")
+        places = np.bitwise_count((near_duplicates.parities(a) ^ near_duplicates.parities(b)).view(np.uint64)).sum()
+        assert places <= len(np.setxor1d(a, b))
+    assert not near_duplicates.parities(a[:0]).any()
+
+
 def test_groups_match_all_pairs(spark):
     random = np.random.default_rng(2)
     words = [f"w{i}" for i in range(500)]
