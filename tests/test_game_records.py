@@ -116,6 +116,18 @@ def test_classifier_held_out_auc(spark):
     assert auc(held) >= 0.6
 
 
+def test_segments_separate_kinds_of_players(spark):
+    # Made-up players of two kinds: cautious ones without help, bold ones with every recommendation.
+    rows = [(10 * p + g, None, f"{kind}-{p}", coins, None, None, None, None, None, None, leverage, helped, helped, 1.0)
+            for kind, coins, leverage, helped in (("cautious", '["A"]', 1, False), ("bold", '["A","B","C"]', 100, True))
+            for p in range(5) for g in range(3)]
+    out = models.segments(spark.createDataFrame(rows, LANDED_GAME_SCHEMA), k=2).collect()
+    assert len(out) == 10 and {r["games"] for r in out} == {3}
+    kinds = {(r["userName"].split("-")[0], r["segment"]) for r in out}
+    assert len(kinds) == 2 and len({segment for _, segment in kinds}) == 2
+    assert {r["avg_picks"] for r in out if r["userName"].startswith("bold")} == {3.0}
+
+
 def visible(folder):
     return sorted(name for name in os.listdir(folder) if not name.startswith("."))
 

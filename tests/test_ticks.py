@@ -154,6 +154,18 @@ def test_nested_keys_trailing_text_and_absent_change(spark):
     assert TF.decode(messages(spark, rows)).where("kafka_offset = 4").first()["trade_price"] == "593184.0"
 
 
+def test_message_rate_and_key_estimates(spark, scratch_dir):
+    # Made-up messages over two minutes; one has no code, one no price.
+    rows = [(i, 0, tick("KRW-BTC", 1000 * (i % 50), i, 1.0)) for i in range(70)]
+    rows += [(70, 0, "no message"), (71, 0, tick("KRW-BTC", 1, 1, 1.0).replace('"trade_price": 1.0', '"other": 1'))]
+    messages(spark, rows).write.parquet(os.path.join(scratch_dir, "ticker_messages.parquet"))
+    minute = datetime.timedelta(minutes=1)
+    rate = {(r["code"], r["minute_start"]): (r["messages"], r["valid"]) for r in K.tick_message_rate(spark, scratch_dir).collect()}
+    assert rate == {("KRW-BTC", T0): (60, 60), ("KRW-BTC", T0 + minute): (11, 10), (None, T0 + minute): (1, 0)}
+    [(code, keys)] = K.tick_keys_approx(spark, scratch_dir).collect()
+    assert code == "KRW-BTC" and abs(keys - 50) <= 2
+
+
 def test_microseconds_and_no_valid_message(spark, scratch_dir):
     ingest = TickIngest(os.path.join(scratch_dir, "out"))
     ingest.process_batch(messages(spark, [(1, 0, "[]")]), 0)
