@@ -12,6 +12,7 @@ by maximum likelihood; what may be similar enough is confirmed on the full sets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from coinpulse.llm.components import connected_components
-from coinpulse.llm.storage import checkpointed, corpus_table
+from coinpulse.llm.storage import checkpointed, corpus_table, slices
 
 WORDS = 5
 BANDS, BAND_SIZE = 32, 4
@@ -30,7 +31,9 @@ BASE, RATE, TOP = 1.001, 20.0, 2**16 - 1
 MULTIPLIERS = np.random.default_rng(11).integers(0, 2**31, BANDS * BAND_SIZE).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 #: Places for parities, in 64-bit numbers.
 PARITY_LONGS = 16
-SKETCH = "n_shingles long, node binary, registers binary, bands array<long>, parities array<long>"
+#: The bands are the registers, those of a band read as one number.
+SKETCH = "n_shingles long, node binary, bands array<long>"
+SETS = "node binary, n long, shingles binary, parities array<long>"
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -90,22 +93,27 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
     for text in texts:
         hashes = shingles(text)
         if not len(hashes):
-            rows.append((0, None, None, None, None))
+            rows.append((0, None, None))
             continue
-        sketch = registers(hashes)
-        bands = sketch.reshape(BANDS, BAND_SIZE).astype(np.int64) @ np.array([2**48, 2**32, 2**16, 1])
-        rows.append((len(hashes), blake2b(hashes.tobytes(), digest_size=16).digest(), sketch.tobytes(), bands, parities(hashes)))
-    return pd.DataFrame(rows, columns=["n_shingles", "node", "registers", "bands", "parities"])
+        rows.append((len(hashes), _node(hashes), registers(hashes).view(np.int64)))
+    return pd.DataFrame(rows, columns=["n_shingles", "node", "bands"])
 
 
-def _sets(texts: pd.Series) -> pd.DataFrame:
-    rows = [shingles(t).tobytes() for t in texts]
-    return pd.DataFrame({"node": [blake2b(r, digest_size=16).digest() for r in rows], "shingles": rows})
+def _node(hashes: np.ndarray) -> bytes:
+    """Name of a set."""
+    return blake2b(hashes.tobytes(), digest_size=16).digest()
+
+
+def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for texts in slices(batch["text"]):
+            rows = [(_node(x), len(x), x.tobytes(), parities(x)) for x in map(shingles, texts)]
+            yield pd.DataFrame(rows, columns=["node", "n", "shingles", "parities"])
 
 
 def _may_be_similar(least: float):
     def judge(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
-        rows = [np.frombuffer(b"".join(x), np.uint16).reshape(len(x), -1) for x in (a, b)]
+        rows = [np.array(x.to_list(), np.int64).reshape(len(x), BANDS).view(np.uint16) for x in (a, b)]
         return pd.Series(similarity(*rows, size_a.to_numpy(), size_b.to_numpy()) >= least)
     return F.pandas_udf(judge, "boolean")
 
@@ -138,33 +146,34 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     rows = checkpointed(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), F.pandas_udf(_sketch, SKETCH)("text").alias("s"))
                         .select("doc_id", "text_hash", "s.*"))
     nodes = rows.filter("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers"),
-        F.first("bands").alias("bands"), F.first("parities").alias("parities"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     bands = nodes.select("node", F.posexplode("bands").alias("number", "registers")).select("node", F.xxhash64("number", "registers").alias("band"))
-    shared = bands.groupBy("band").agg(F.min_by("node", F.xxhash64("band", "node")).alias("pivot"), F.count("*").alias("members")).filter("members > 1")
-    members = checkpointed(bands.join(shared, "band").select("band", "node", "pivot"))
+    # Most bands belong to one set only.  Counting them first keeps the rest of the work small.
+    shared = bands.groupBy("band").count().filter("count > 1")
+    members = checkpointed(bands.join(shared, "band", "left_semi"))
+    pivots = members.groupBy("band").agg(F.min_by("node", F.xxhash64("band", "node")).alias("pivot"))
 
     met = members.select("node").distinct()
-    candidates = checkpointed(nodes.join(met, "node").select("node", "n", "registers", "parities"))
+    candidates = checkpointed(nodes.join(met, "node").select("node", "n", "bands"))
     wanted = nodes.join(met, "node").select("doc_id").distinct()
     sets = checkpointed(
         texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
-        .select(F.pandas_udf(_sets, "node binary, shingles binary")("text").alias("s")).select("s.*")
+        .select("text").mapInPandas(_sets, SETS)
         .join(met, "node", "left_semi").dropDuplicates(["node"]))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        side = lambda x: candidates.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("registers").alias(f"r_{x}"))
+        side = lambda x: candidates.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("bands").alias(f"r_{x}"))
         full = lambda x: sets.select(F.col("node").alias(x), F.col("shingles").alias(f"s_{x}"))
         likely = (pairs.join(side("a"), "a").join(side("b"), "b")
                   .filter(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
                   .filter(_may_be_similar(percent / 100 - 0.25)("r_a", "r_b", "n_a", "n_b")).select("a", "b"))
         return likely.join(full("a"), "a").join(full("b"), "b").filter(_similar(percent)("s_a", "s_b")).select("a", "b")
 
-    links = checkpointed(confirmed(members.filter("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()))
+    links = checkpointed(confirmed(members.join(pivots, "band").filter("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()))
     groups = connected_components(links)
     placed = members.join(groups, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("band")
-    open_members = checkpointed(placed.join(mixed, "band").join(candidates.select("node", "n", "parities"), "node"))
+    open_members = checkpointed(placed.join(mixed, "band").join(sets.select("node", "n", "parities"), "node"))
     others = open_members.select(*(F.col(c).alias(f"{c}_b") for c in open_members.columns))
     # Similar enough sets differ in few shingles, measured by their sizes.
     differing = " + ".join(f"bit_count(parities[{i}] ^ parities_b[{i}])" for i in range(PARITY_LONGS))
