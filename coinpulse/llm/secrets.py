@@ -26,6 +26,8 @@ KEY_WORD = re.compile(r"(?i:passw|secret|token|api_?key)")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+#: Characters a candidate can have, and its end.
+SYMBOLS = 68
 KINDS = ("assign", "access", "hex")
 FOUND = ("kinds array<string>, starts array<int>, ends array<int>, texts array<string>, "
          "other_starts array<int>, other_ends array<int>, others array<string>")
@@ -129,16 +131,30 @@ def learn_format(words: list[str], alpha: float = 0.05) -> list[State]:
             for s in kept]
 
 
-def log_likelihood(automaton: list[State], word: str, unseen: float = 1e-4) -> float:
-    """Natural log of the probability of ``word``; a move never seen costs ``unseen`` and stays."""
+def log_likelihood(automaton: list[State], word: str) -> float:
+    """Natural log of the probability of ``word``.
+
+    Each state leaves a share to moves it has not seen, larger the more kinds of moves it
+    has seen for its visits (Witten-Bell smoothing), so an automaton of few words is usable
+    too.  A move never seen stays in its state.
+    """
+    def log_share(at: State, n: int) -> float:
+        seen = len(at.counts) + (at.ends > 0)
+        if n:
+            return math.log(n / (at.visits + seen))
+        return math.log(max(seen, 1) / (at.visits + max(seen, 1)) / max(SYMBOLS - seen, 1))
+
     at, total = automaton[0], 0.0
     for c in word:
-        if c in at.to:
-            total += math.log(at.counts[c] / at.visits)
-            at = automaton[at.to[c]]
-        else:
-            total += math.log(unseen)
-    return total + math.log(max(at.ends / max(at.visits, 1), unseen))
+        total += log_share(at, at.counts.get(c, 0))
+        at = automaton[at.to[c]] if c in at.to else at
+    return total + log_share(at, at.ends)
+
+
+def credential_formats(samples: list[list[str]], enough: int = 20) -> list[list[State]]:
+    """An automaton for each kind with ``enough`` values, and one for all rarer kinds together."""
+    rare = sorted({value for sample in samples if len(sample) < enough for value in sample})
+    return [learn_format(sample) for sample in [*(s for s in samples if len(s) >= enough), rare] if sample]
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", learn_from: int = 1000,
@@ -147,7 +163,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     start, and format_starts and format_ends of further tokens in a credential format.
 
     Each format, and ordinary words, are learned from at most ``learn_from`` distinct
-    values, chosen by hash from the whole corpus; a kind with fewer than 20 has no format.
+    values, chosen by hash from the whole corpus; kinds with few values share one format.
     A token counts if a format's log-likelihood exceeds that of ordinary words by
     ``margin``.  NULL texts have none; repeated rows are kept.  Offsets are code points.
     """
@@ -157,7 +173,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
               .unionAll(found.select(F.lit("word"), F.explode("others"))).toDF("kind", "value").distinct())
     samples = {kind: [r["value"] for r in values.filter(F.col("kind") == kind)
                       .orderBy(F.xxhash64("value"), "value").limit(learn_from).collect()] for kind in (*KINDS, "word")}
-    formats = [learn_format(samples[kind]) for kind in KINDS if len(samples[kind]) >= 20]
+    formats = credential_formats([samples[kind] for kind in KINDS])
     plain = learn_format(samples["word"])
 
     @F.pandas_udf("array<boolean>")

@@ -124,3 +124,14 @@ def test_attention_model_is_causal_and_learns():
     assert len(scores) == 201 and scores.mean() > np.log(1 / 8) * 0.75
     changed = score_tokens(model, [held_out[:100] + bytes(100)])
     assert np.allclose(scores[:100], changed[:100], atol=1e-4)
+
+
+def test_few_credentials_still_teach_a_format():
+    random = np.random.default_rng(8)
+    # Made-up credentials: too few of each kind for a format of its own.
+    keys = ["".join(random.choice(list("0123456789abcdef"), 32)) for _ in range(40)]
+    words = ["".join(random.choice(["ing", "tion", "er", "the", "ly", "on"], 7)) for _ in range(300)]
+    formats, plain = secrets.credential_formats([keys[:7], [], keys[7:11]]), secrets.learn_format(words[:200])
+    assert len(formats) == 1
+    judge = lambda w: secrets.log_likelihood(formats[0], w) - secrets.log_likelihood(plain, w) > 3
+    assert all(map(judge, keys[11:])) and not any(map(judge, words[200:]))
