@@ -39,9 +39,14 @@ TO_PLAIN = str.maketrans(PLAIN)
 WORD = r"[A-Za-z0-9_%+-]+"
 AT = r"(?:\s*[\[({<]\s*at\s*[\])}>]\s*|\s+at\s+|\s*@\s*)"
 DOT = r"(?:\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+|\.)"
-DISGUISED_EMAIL = re.compile(rf"(?i){WORD}(?:{DOT}{WORD})*(?P<at>{AT}){WORD}(?:{DOT}{WORD})+")
+#: An @ or a word for it, and a host after it.  After a bare "at" the host ends in a name
+#: of letters, unlike "at 3.5".
+AT_HOST = re.compile(
+    rf"(?:[\[({{<]\s*[Aa][Tt]\s*[\])}}>]|@)\s*(?i:{WORD}(?:{DOT}{WORD})+)"
+    rf"|\s[Aa][Tt]\s+(?i:{WORD}(?:{DOT}{WORD})*{DOT}[a-z]{{2,}}(?![A-Za-z0-9_%+-]))")
+#: The part before it, read backwards.
+LOCAL_BACKWARDS = re.compile(rf"(?i){WORD}(?:(?:\s*[\])}}>]\s*tod\s*[\[({{<]\s*|\s+tod\s+|\.){WORD})*")
 AT_OR_DOT = re.compile(rf"(?i)(?P<at>{AT})|{DOT}")
-AT_HINT = re.compile(r"[\[({<]\s*at\s*[\])}>]")
 SPELLED = re.compile(rf"(?i)\b(?=[efnostz])(?:(?:{'|'.join(DIGIT_WORDS)})\b[\s,-]*){{7,}}")
 DIGIT_WORD = re.compile(rf"(?i)({'|'.join(DIGIT_WORDS)})[\s,-]*")
 
@@ -76,9 +81,15 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 def rewrites(text: str) -> list[tuple[int, int, str]]:
     """(start, end, plain form) of the disguised places of a text, in order, not overlapping."""
     found = []
-    if "dot" in (lower := text.lower()) or AT_HINT.search(lower):
-        for whole in DISGUISED_EMAIL.finditer(text):
-            found += [(m.start(), m.end(), "@" if m["at"] else ".") for m in AT_OR_DOT.finditer(text, *whole.span()) if m[0] not in ("@", ".")]
+    free = 0
+    for host in AT_HOST.finditer(text):
+        end = host.start()
+        while end > free and text[end - 1].isspace():
+            end -= 1
+        if end > free and text[end - 1] in LOCAL and text[end - 1] != ".":
+            start = end - LOCAL_BACKWARDS.match(text[free:end][::-1]).end()
+            found += [(m.start(), m.end(), "@" if m["at"] else ".") for m in AT_OR_DOT.finditer(text, start, host.end()) if m[0] not in ("@", ".")]
+            free = host.end()
     for run in SPELLED.finditer(text):
         words = list(DIGIT_WORD.finditer(text, *run.span()))
         # A long run of digits is a phone number in disguise; it starts with the plus such a number has.

@@ -135,3 +135,10 @@ def test_few_credentials_still_teach_a_format():
     assert len(formats) == 1
     judge = lambda w: secrets.log_likelihood(formats[0], w) - secrets.log_likelihood(plain, w) > 3
     assert all(map(judge, keys[11:])) and not any(map(judge, words[200:]))
+
+
+def test_disguised_addresses_do_not_depend_on_other_words():
+    for address in ("jane at example.com", "jane @ example.com", "jane.doe AT mail.example.com", "jane dot doe (at) example.com"):
+        for text in (f"ask {address} today", f"an anecdote: {address}"):
+            assert [(text[s:e], pii.KINDS[k]) for s, k, e in pii.hidden_spans(text)] == [(address, "email")]
+    assert pii.hidden_spans("it stood at 3.5 points, an anecdote") == []
