@@ -1,9 +1,12 @@
 """Search, quality and chat against plain versions, and the pipeline from end to end."""
 
+import os
+
 import numpy as np
 
 import corpus_pipeline
-from coinpulse.llm import chat, quality, vector_search
+from coinpulse.llm import chat, language_model, quality, vector_search
+from coinpulse.llm.attention import score_tokens
 
 
 def test_search_matches_brute_force(spark):
@@ -46,3 +49,15 @@ def test_pipeline(spark, tables):
     total = spark.read.parquet(tables + "/documents.parquet").count()
     assert 0.6 * total < shards.count() < total
     assert shards.select("doc_id").distinct().count() == shards.count()
+
+
+def test_every_training_text_teaches_the_attention_model(spark):
+    # Two made-up languages, the second one only in the last texts.
+    first, second = "red green blue " * 40, "one two three " * 40
+    counted = spark.createDataFrame([(first,), (second,)], "text string")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        subwords = language_model.subword_classes(language_model.count_words(counted), file.read())
+    texts = [(first,)] * 1600 + [(second,)] * 400
+    model = language_model.fit_attention(spark.createDataFrame(texts, "text string").coalesce(2), subwords)
+    for text in (first, second):
+        assert score_tokens(model, subwords.encode([language_model.words(text)])).mean() > np.log(0.5)
