@@ -104,7 +104,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                   size: int = 10, slack: int = 2, block_bytes: int = 32_000_000) -> DataFrame:
     """Benchmark windows of ``size`` words in every text (shorter items are one window).
 
-    Returns doc_id, n_words, hit_words (positions of words inside an exact occurrence),
+    Returns doc_id, text_hash, n_words, hit_words (positions of words inside an exact occurrence),
     items (ids with one) and near_items (ids of windows whose words all occur within
     ``slack`` words of their place; exact ones too).  A NULL text has no words, a NULL
     item id is listed as ``null``, and repeated rows are kept.  The benchmark is sent to
@@ -124,7 +124,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         found = found.select("doc_id", "text", F.col("new").alias("found"))
         if blocks > 1:
             found = checkpointed(found)
-    return found.select("doc_id", "found.*")
+    return found.select("doc_id", F.xxhash64("text").alias("text_hash"), "found.*")
 
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,10 +32,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
+    """Documents without a passage of the benchmark; others with the same id, or none, stay."""
     hit = (find_passages(docs, corpus_table(spark, sf_dir, "benchmark")).filter("size(hit_words) > 0")
-           .select(F.col("doc_id").alias("_hit")).distinct())
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["_hit"]), "left_anti")
+           .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
+    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["_id"]) & (F.xxhash64(docs["text"]) == hit["_hash"]), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,6 +51,14 @@ def test_pipeline(spark, tables):
     assert shards.select("doc_id").distinct().count() == shards.count()
 
 
+def test_clean_documents_survive_a_contaminated_one_with_their_id(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(None, passage), (None, "clean"), (5, "x " + passage), (5, "clean too"), (6, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)).collect()
+    assert {tuple(r) for r in kept} == {(None, "clean"), (5, "clean too"), (6, None)}
+
+
 def test_every_training_text_teaches_the_attention_model(spark):
     # Two made-up languages, the second one only in the last texts.
     first, second = "red green blue " * 40, "one two three " * 40
