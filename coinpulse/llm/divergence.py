@@ -25,8 +25,6 @@ from coinpulse.llm.storage import checkpointed, corpus_table
 
 #: Runs of letters, after A-Z were lower-cased; every character beyond ASCII counts as a letter.
 WORD = r"[^\x00-\x60\x7B-\x7F]+"
-#: Word counts that one task compares across sources, about.
-COUNTS_PER_TASK = 200_000
 
 
 def word_counts(docs: DataFrame, min_docs: int = 10) -> DataFrame:
@@ -69,19 +67,24 @@ def source_totals(docs: DataFrame, counts: DataFrame) -> DataFrame:
             .fillna(0, ["total", "words", "lang_total"]))
 
 
-def source_divergence(counts: DataFrame, totals: DataFrame, tile_sources: int = 256) -> DataFrame:
+def source_divergence(counts: DataFrame, totals: DataFrame, tile_sources: int = 256, task_counts: int = 200_000) -> DataFrame:
     """(lang, source, other, value) for every two sources of a language, both ways.  A task
-    compares up to ``tile_sources`` sources with as many others."""
-    tasks = 1 + counts.count() // COUNTS_PER_TASK
+    compares up to ``tile_sources`` sources with as many others, over about ``task_counts``
+    word counts."""
+    tasks = 1 + counts.count() // task_counts
     last_tile = F.floor(F.max("i").over(Window.partitionBy("lang")) / tile_sources)
     sides = totals.withColumn("last_tile", last_tile).select(
         "lang", "source", "i", "last_tile", "total", "words", share(F.lit(0), F.col("total"), F.col("words")).alias("none"))
     tile = F.floor(F.col("i") / tile_sources)
-    shares = (counts.join(sides, ["lang", "source"])
-              .select("lang", "i", F.xxhash64("word").alias("word"), share(F.col("n"), F.col("total"), F.col("words")).alias("p"), "none",
-                      F.explode(F.transform(F.sequence(F.lit(0).cast("long"), "last_tile"), lambda t: F.struct(
-                          F.least(tile, t).alias("low"), F.greatest(tile, t).alias("high")))).alias("tile"))
-              .withColumn("task", F.pmod("word", F.lit(tasks))))
+    tiles = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), "last_tile"), lambda t: F.struct(
+        F.least(tile, t).alias("low"), F.greatest(tile, t).alias("high")))).alias("tile")
+    p = share(F.col("n"), F.col("total"), F.col("words"))
+    shares = (counts.join(sides, ["lang", "source"]).withColumn("word", F.xxhash64("word"))
+              .select("lang", "i", "word", p.alias("p"), "none", F.pmod("word", F.lit(tasks)).alias("task"), tiles))
+    # Every task also knows the sources that have none of its words: a row each, without a share.
+    present = (sides.where("words > 0").withColumn("task", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tasks - 1).cast("long"))))
+               .select("lang", "i", F.lit(0).cast("long").alias("word"), F.lit(0).cast("long").alias("p"), "none", "task", tiles))
+    shares = shares.unionByName(present)
     sums = (shares.groupBy("lang", "tile", "task").applyInArrow(
                 lambda rows: _compare_sources(tile_sources, rows), "lang string, a long, b long, value long, seen long")
             .groupBy("lang", "a", "b").agg(F.sum("value").alias("value"), F.sum("seen").alias("seen")))
@@ -98,18 +101,17 @@ def source_divergence(counts: DataFrame, totals: DataFrame, tile_sources: int =
 def _compare_sources(tile_sources: int, groups: pa.Table) -> pa.Table:
     """Sums over the words of one task, for each source of one tile with each of the other."""
     low, high = groups.column("tile")[0].as_py().values()
-    i, p, none = (groups.column(c).to_numpy() for c in ("i", "p", "none"))
-    _, word = np.unique(groups.column("word").to_numpy(), return_inverse=True)
+    i, p, none, word = (groups.column(c).to_numpy() for c in ("i", "p", "none", "word"))
     at, of = np.unique(i, return_index=True)
-    column = np.searchsorted(at, i)
+    counted = p > 0
+    p, column, (held, word) = p[counted], np.searchsorted(at, i[counted]), np.unique(word[counted], return_inverse=True)
     first, second = np.flatnonzero(at // tile_sources == low), np.flatnonzero(at // tile_sources == high)
     total = np.zeros((len(first), len(second)), np.int64)
-    words = word.max() + 1
     step = max(1, 2_000_000 // len(at))
     order = np.argsort(word, kind="stable")
-    for begin in range(0, words, step):
+    for begin in range(0, len(held), step):
         rows = order[np.searchsorted(word[order], begin):np.searchsorted(word[order], begin + step)]
-        dense = np.tile(none[of], (min(step, words - begin), 1))
+        dense = np.tile(none[of], (min(step, len(held) - begin), 1))
         dense[word[rows] - begin, column[rows]] = p[rows]
         for k, source in enumerate(first):
             mine, other = dense[:, source, None], dense[:, second]
@@ -118,7 +120,7 @@ def _compare_sources(tile_sources: int, groups: pa.Table) -> pa.Table:
     new = a < b
     n = int(new.sum())
     return pa.table({"lang": pa.repeat(groups.column("lang")[0], n), "a": a[new], "b": b[new], "value": total[new],
-                     "seen": np.full(n, words)})
+                     "seen": np.full(n, len(held))})
 
 
 def overused_words(counts: DataFrame, totals: DataFrame, top: int = 10) -> DataFrame:

@@ -37,11 +37,11 @@ def plain_audit(docs, min_docs, top):
     return sorted(pairs), sorted(words)
 
 
-def audit(spark, docs, min_docs, top, tile=256):
+def audit(spark, docs, min_docs, top, tile=256, task_counts=1000):
     df = spark.createDataFrame([(*d, 0) for d in docs], "lang string, source string, text string, n int")
     counts = word_counts(df, min_docs)
     totals = source_totals(df, counts)
-    return (sorted(map(tuple, source_divergence(counts, totals, tile).collect())),
+    return (sorted(map(tuple, source_divergence(counts, totals, tile, task_counts).collect())),
             sorted(map(tuple, overused_words(counts, totals, top).collect())))
 
 
@@ -52,9 +52,9 @@ DOCS = [("en", "a", "one two two Three ÄB äb"), ("en", "b", "one ONE two four
         ("en", "d", "seven five nine six " * 5000), ("de", "a", "einmal"), ("de", "b", "zweimal")]
 
 
-@pytest.mark.parametrize("tile", [2, 256])
-def test_matches_plain_python(spark, tile):
-    assert audit(spark, DOCS, 2, 3, tile) == plain_audit(DOCS, 2, 3)
+@pytest.mark.parametrize("tile, task_counts", [(2, 3), (256, 1000)])
+def test_matches_plain_python(spark, tile, task_counts):
+    assert audit(spark, DOCS, 2, 3, tile, task_counts) == plain_audit(DOCS, 2, 3)
 
 
 def test_empty_table(spark):
