@@ -1,12 +1,12 @@
-r"""How the word use of sources differs from each other and from their language.
+"""How the word use of sources differs from each other and from their language.
 
 In a language, every source has a smoothed share for each word, in billionths.  Two shares
 p and q diverge by floor((p - q)^2 / (p + q)).  All values are whole numbers, so results are
 exact and don't depend on how the work is split.
 
 *Between sources* the divergence is summed over all words of the language.  Tasks take the
-counts of some words each and add up all pairs of a tile of sources at once;
-words that neither source has are added by their number.
+counts of some words each and add up all pairs of a tile of sources at once; words that
+neither source has are added by their number.
 
 *Single words* that a source overuses are ranked by count cells.  Words with equal counts in
 the source and in the language have equal divergence, so it is worked out once a cell.  Cells
@@ -16,6 +16,9 @@ cells that reach the wanted ranks are looked up, in UTF-8 order.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,25 +26,53 @@ from pyspark.sql import functions as F
 
 from coinpulse.llm.storage import checkpointed, corpus_table
 
-#: Runs of letters, after A-Z were lower-cased; every character beyond ASCII counts as a letter.
-WORD = r"[^\x00-\x60\x7B-\x7F]+"
+#: Bytes of UTF-8 text with A-Z in lower case and all else in ASCII as spaces; every character
+#: beyond ASCII counts as a letter.
+LETTERS = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
+PART_BYTES = 4_000_000
+HELD_WORDS = 500_000
 
 
 def word_counts(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """(lang, source, word, n, lang_n) of the words in at least ``min_docs`` texts of their
     language.  NULL text, lang and source are read as ''."""
-    words = F.regexp_extract_all(F.translate(_text("text"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(WORD), F.lit(0))
-    # Each text gives its words, and its distinct words once more to count texts.
-    marked = F.concat(F.transform("words", lambda w: F.struct(w.alias("word"), F.lit(1).alias("n"), F.lit(0).alias("docs"))),
-                      F.transform(F.array_distinct("words"), lambda w: F.struct(w.alias("word"), F.lit(0).alias("n"), F.lit(1).alias("docs"))))
-    counts = (docs.select(_text("lang").alias("lang"), _text("source").alias("source"), words.alias("words"))
-              .select("lang", "source", F.inline(marked))
+    counts = (docs.select(*[_text(c).alias(c) for c in ("lang", "source", "text")])
+              .mapInArrow(_count_words, "lang string, source string, word string, n long, docs long")
               .groupBy("lang", "source", "word").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
     of_word = Window.partitionBy("lang", "word")
     return (counts.withColumns({"lang_n": F.sum("n").over(of_word), "lang_docs": F.sum("docs").over(of_word)})
             .where(F.col("lang_docs") >= min_docs).select("lang", "source", "word", "n", "lang_n"))
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words, and texts that hold them, added up over as many texts as fit ``HELD_WORDS``."""
+    words, texts = defaultdict(Counter), defaultdict(Counter)
+    for batch in batches:
+        for lang, source, text in zip(*(batch.column(c) for c in ("lang", "source", "text"))):
+            key, flat, distinct, begin = (lang.as_py(), source.as_py()), text.as_py().encode().translate(LETTERS), set(), 0
+            while begin < len(flat):  # a long text in parts that end between words
+                end = flat.find(b" ", begin + PART_BYTES) if begin + PART_BYTES < len(flat) else -1
+                part = flat[begin:end if end > 0 else len(flat)].split()
+                words[key].update(part)
+                distinct.update(part)
+                begin = end if end > 0 else len(flat)
+            texts[key].update(distinct)
+        if sum(map(len, words.values())) > HELD_WORDS:
+            yield from _counted(words, texts)
+            words.clear()
+            texts.clear()
+    yield from _counted(words, texts)
+
+
+def _counted(words: dict[tuple[str, str], Counter], texts: dict[tuple[str, str], Counter]) -> Iterator[pa.RecordBatch]:
+    for (lang, source), counts in words.items():
+        held = texts[lang, source]
+        yield pa.RecordBatch.from_arrays(
+            [pa.repeat(pa.scalar(lang, pa.string()), len(counts)), pa.repeat(pa.scalar(source, pa.string()), len(counts)),
+             pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64()),
+             pa.array([held[w] for w in counts], pa.int64())], ["lang", "source", "word", "n", "docs"])
+
+
 def _text(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

@@ -49,7 +49,7 @@ def audit(spark, docs, min_docs, top, tile=256, task_counts=1000):
 # and a language none of whose words is kept.
 DOCS = [("en", "a", "one two two Three ÄB äb"), ("en", "b", "one ONE two four four"), ("en", "b", "one ONE two four four"),
         ("en", None, "five_six seven8nine"), ("en", "c", None), (None, "a", "one"), (None, None, "one two"), (None, "b", ""),
-        ("en", "d", "seven five nine six " * 5000), ("de", "a", "einmal"), ("de", "b", "zweimal")]
+        ("en", "d", "seven five nine six " * 250_000), ("de", "a", "einmal"), ("de", "b", "zweimal")]
 
 
 @pytest.mark.parametrize("tile, task_counts", [(2, 3), (256, 1000)])
