@@ -51,14 +51,18 @@ def write_new(df: DataFrame, path: str, attempts: int, what: str, fmt: str = "pa
     with_retries(attempt, attempts, what)
 
 
+def stream_name(spark: SparkSession) -> str:
+    """The id, kept in its checkpoint, of the stream whose batch is being processed; ``direct``
+    for a batch handed over outside a stream."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+
+
 def append_batch(df: DataFrame, table: str, batch_id: int, partitions: tuple[str, ...] = (), attempts: int = 3) -> None:
     """Add a micro-batch to ``table`` under partitions named after its stream and number.
 
     A replayed batch replaces its own partitions and no others, so it never loses or
-    repeats rows.  Streams are told apart by the id in their checkpoint; a batch handed
-    over outside a stream belongs to the stream ``direct``."""
-    stream = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
-    named = df.withColumns({"stream": F.lit(stream), "batch": F.lit(batch_id)})
+    repeats rows."""
+    named = df.withColumns({"stream": F.lit(stream_name(df.sparkSession)), "batch": F.lit(batch_id)})
     with_retries(lambda: named.write.mode("overwrite").partitionBy(*partitions, "stream", "batch")
                  .option("partitionOverwriteMode", "dynamic").parquet(table), attempts, f"append to {table}")
 
