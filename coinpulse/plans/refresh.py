@@ -1,9 +1,9 @@
 """Daily refresh of the published game reports.
 
-One call reads every landed file under the input prefix with the fixed game
-schema, computes one exact cohort threshold and
-publishes the twenty reports as JSON Lines files named after them, replacing the
-previous files.  Each run covers the whole prefix; scheduling is the caller's.
+One call reads every landed file under the input prefix once, with the fixed game schema,
+and reduces it to the counts and sums behind all reports.  From these it finds one exact
+cohort threshold and publishes the twenty reports as JSON Lines files named after them,
+replacing the previous files.  Each run covers the whole prefix; scheduling is the caller's.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinpulse.plans.game_reports import build_reports, cohort_threshold
+from coinpulse.plans.report_state import STATE_SCHEMA, report_state, reports_from_state, state_threshold
 from coinpulse.schemas import GAME_REPORTS
 from coinpulse.session import new_work_dir
 from coinpulse.sources import fs, tables
@@ -25,7 +25,7 @@ def publish_reports(spark: SparkSession, reports: dict[str, DataFrame], output_d
                     parallel: int = 8) -> DataFrame:
     """Publish each report as ``<output_dir>/<name>.json``; return (report, rows).
 
-    The reports are small, independent jobs over the same records, so they
+    The reports are small, independent jobs over the same state, so they
     are submitted from a few driver threads at once instead of one by one."""
     fs.mkdirs(spark, output_dir)
 
@@ -49,7 +49,13 @@ def refresh_reports(spark: SparkSession, input_path: str, output_dir: str,
     if not fs.has_data_files(spark, input_path):
         return spark.createDataFrame([], RESULT_SCHEMA)
     clicks = tables.clickstream(spark, input_path, skip_unreadable)
-    return publish_reports(spark, build_reports(clicks, cohort_threshold(clicks)), output_dir)
+    folder = new_work_dir(spark, "report-state")
+    try:
+        report_state(clicks).write.parquet(folder)
+        state = spark.read.schema(STATE_SCHEMA).parquet(folder)
+        return publish_reports(spark, reports_from_state(state, state_threshold(state)), output_dir)
+    finally:
+        fs.delete(spark, folder)
 
 
 def game_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

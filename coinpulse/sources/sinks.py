@@ -70,19 +70,21 @@ def append_batch(df: DataFrame, table: str, batch_id: int, partitions: tuple[str
 def publish_json_lines(report: DataFrame, target_file: str) -> None:
     """Publish a small report as one JSON Lines file at ``target_file``, replacing
     the previous one.  NULL fields are omitted, an all-NULL row is ``{}`` and an
-    empty report gives an empty file.  The staging folder is removed afterwards.
+    empty report gives an empty file.  The staging folder is removed, also after a failure.
     """
     spark = report.sparkSession
     staging = f"{target_file}._staging-{uuid.uuid4().hex[:8]}"
-    report.coalesce(1).write.mode("overwrite").json(staging)
-    parts = [name for name in fs.list_names(spark, staging) if name.startswith("part-")]
-    if parts:
-        part = f"{staging}/{parts[0]}"
-    else:
-        part = f"{staging}/empty.json"
-        fs.write_text(spark, part, "")
-    fs.rename_replace(spark, part, target_file)
-    fs.delete(spark, staging)
+    try:
+        report.coalesce(1).write.mode("overwrite").json(staging)
+        parts = [name for name in fs.list_names(spark, staging) if name.startswith("part-")]
+        if parts:
+            part = f"{staging}/{parts[0]}"
+        else:
+            part = f"{staging}/empty.json"
+            fs.write_text(spark, part, "")
+        fs.rename_replace(spark, part, target_file)
+    finally:
+        fs.delete(spark, staging)
 
 
 def write_quarantine(rejected: DataFrame, folder: str, attempts: int = 3) -> None:

@@ -1,37 +1,41 @@
 """Continuously maintained game reports.
 
 Newly landed game-record files are read as a stream (the file source remembers which
-files it has processed in the checkpoint).  Each micro-batch appends its records to a
-store of their own, so what a batch writes grows with the batch alone, and republishes all
-twenty reports from that store: the cohort threshold moves as records arrive.
+files it has processed in the checkpoint).  Each micro-batch reduces its own records to the
+counts and sums behind the reports, adds them to the stored state and republishes all twenty
+reports from it.  A batch never reads earlier records again, so its work does not grow with
+them; the cohort threshold, which moves as records arrive, is found among the state's balances.
 
-A batch writes its own partition, named after the stream and the batch, so a stop in the
-middle loses nothing and a replay puts the same rows in the same place.
+The state names the last batch of each stream that it holds.  It is stored as a new version
+together with that mark, so a stop in the middle loses nothing and a replayed batch counts once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinpulse.plans.game_reports import build_reports, cohort_threshold
 from coinpulse.plans.refresh import RESULT_SCHEMA, publish_reports
-from coinpulse.schemas import GAME_COLUMNS, GAME_REPORTS, GAME_SCHEMA, LANDED_GAME_SCHEMA
+from coinpulse.plans.report_state import STATE_SCHEMA, merge_states, report_state, reports_from_state, state_threshold
+from coinpulse.schemas import GAME_REPORTS, LANDED_GAME_SCHEMA
 from coinpulse.session import new_work_dir
 from coinpulse.sources import fs
-from coinpulse.sources.sinks import append_batch
+from coinpulse.sources.sinks import VersionedTable, stream_name
 from coinpulse.sources.tables import narrow_remaining_times
 
 
 @dataclass
 class IncrementalReports:
+    """Where the job keeps its state, reports and progress.  One stream at a time writes there."""
+
     root: str
+    written: list[int] = field(default_factory=list)
 
     @property
-    def store(self) -> str:
-        return f"{self.root}/records"
+    def state(self) -> str:
+        return f"{self.root}/state"
 
     @property
     def output_dir(self) -> str:
@@ -43,9 +47,27 @@ class IncrementalReports:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        append_batch(batch.select(*GAME_COLUMNS), self.store, batch_id)
-        clicks = narrow_remaining_times(spark.read.schema(GAME_SCHEMA).parquet(self.store))
-        publish_reports(spark, build_reports(clicks, cohort_threshold(clicks)), self.output_dir)
+        table, stream = VersionedTable(spark, self.state), stream_name(spark)
+        state = table.read()
+        if state is None:
+            state = spark.createDataFrame([], STATE_SCHEMA)
+        # The mark of a stream is a row of its own kind: the stream's name and its last batch.
+        mark = (F.col("kind") == "stream") & (F.col("coin") == stream)
+        last = state.where(mark).select("rows").first()
+        if last is None or last["rows"] < batch_id:
+            added = report_state(narrow_remaining_times(batch))
+            marked = spark.range(1).select(F.lit("stream").alias("kind"), F.lit(stream).alias("coin"), F.lit(batch_id).cast("long").alias("rows"))
+            version = table.commit(merge_states(state.where(~F.coalesce(mark, F.lit(False))).unionByName(added))
+                                   .unionByName(marked, allowMissingColumns=True))
+            self._forget_old_versions(spark, version)
+            state = table.read()
+        publish_reports(spark, reports_from_state(state, state_threshold(state)), self.output_dir)
+
+    def _forget_old_versions(self, spark: SparkSession, version: int) -> None:
+        """Remove the versions that this run wrote, but for the current one and the one before."""
+        self.written.append(version)
+        while len(self.written) > 2:
+            fs.delete(spark, f"{self.state}/v={self.written.pop(0)}")
 
     def start(self, records: DataFrame, trigger: dict | None = None):
         writer = (records.writeStream.foreachBatch(self.process_batch)
