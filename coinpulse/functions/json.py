@@ -9,7 +9,10 @@ runs inside the JVM, within whole-stage code generation, with no Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON whitespace, used to anchor checks on the first and last characters of a document.
@@ -17,6 +20,19 @@ _WS = "[ \\t\\r\\n]*"
 _END = "end of document"
 
 
+@contextmanager
+def last_key_counts(spark: SparkSession) -> Iterator[None]:
+    """For DataFrames built inside, JSON objects that repeat a key parse, and its last value
+    counts; otherwise such text is malformed.  The session's own setting comes back after."""
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def parse(text: Column) -> Column:
     """VARIANT of the JSON text, NULL when the text is not one complete JSON value.
 

@@ -24,41 +24,45 @@ from pyspark.sql import functions as F
 from coinpulse.functions import json as J
 from coinpulse.schemas import PRICE_TYPE, TICK_FIELDS, TICK_PRICE_FIELDS, TICK_TIME_FIELDS
 
-DIGITS = r"^[0-9]+$"
-DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DIGITS = r"^[0-9]+\z"
+DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 #: 0001-01-01 and 9999-12-31 as days since 1970.
 FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 REASONS = ["not_json", "bad_code", "bad_time", "bad_price", "bad_change"]
 
 
-def _field_text(value: Column, doc: Column, field: str, kind: Column) -> Column:
-    """Text of a field: string content without quotes, or the number as written."""
+def _field_text(value: Column, doc: Column, field: str, kind: Column, as_written: bool) -> Column:
+    """Text of a field: string content without quotes, or a number.
+
+    Numbers are searched in the message only where parsing may have changed them: their
+    spelling in all but whole numbers, their value in those kept as binary floating point."""
     as_text = F.try_variant_get(doc, f"$.{field}", "string")
-    raw = J.raw_number_text(value, field, as_text)
-    return F.when(_is_number(kind), F.coalesce(raw, as_text)).otherwise(as_text)
+    changed = (_is_number(kind) & ((kind != "BIGINT") | (as_text == "0"))) if as_written else kind.isin("DOUBLE", "FLOAT")
+    return F.when(changed, F.coalesce(J.raw_number_text(value, field, as_text), as_text)).otherwise(as_text)
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add ``parsed`` and, per tick field ``f``, its text ``f`` and JSON type ``f__type``.
+def decode(messages: DataFrame, fields: list[str] = TICK_FIELDS, as_written: bool = True) -> DataFrame:
+    """Add ``parsed`` and, per field ``f``, its text ``f`` and JSON type ``f__type``.
 
-    Fields are NULL when the message is not a JSON object, when the key is absent
-    or when its value is null.
+    Fields are NULL when the message is not a JSON object, when the key is absent or when its
+    value is null; if a message repeats a key, the last one counts.  Numbers have their
+    spelling in the message, or any of the same value without ``as_written``.
     """
     value = F.col("value")
-    doc = J.parse(value)
-    with_doc = messages.withColumn("__doc", doc).withColumn(
-        "parsed", F.col("__doc").isNotNull() & J.looks_like_object(value))
+    with J.last_key_counts(messages.sparkSession):
+        with_doc = messages.withColumn("__doc", J.parse(value))
+    with_doc = with_doc.withColumn("parsed", F.col("__doc").isNotNull() & J.looks_like_object(value))
     cols = {}
-    for field in TICK_FIELDS:
+    for field in fields:
         member = J.member(F.col("__doc"), f"$.{field}")
         kind = F.when(F.col("parsed"), J.json_type(member))
         cols[f"{field}__type"] = kind
     typed = with_doc.withColumns(cols)
     texts = {}
-    for field in TICK_FIELDS:
+    for field in fields:
         kind = F.col(f"{field}__type")
         texts[field] = F.when(F.col("parsed") & (kind != F.lit("VOID")),
-                              _field_text(value, F.col("__doc"), field, kind))
+                              _field_text(value, F.col("__doc"), field, kind, as_written))
     return typed.withColumns(texts).drop("__doc")
 
 
@@ -73,23 +77,25 @@ def _time_value(field: str) -> Column:
     return F.when(_is_number(kind), from_number).when(kind == F.lit("STRING"), from_text)
 
 
-def _price_value(field: str) -> Column:
+def _price_value(field: str, as_type=PRICE_TYPE) -> Column:
     text, kind = F.col(field), F.col(f"{field}__type")
     usable = _is_number(kind) | ((kind == F.lit("STRING")) & text.rlike(DECIMAL_TEXT))
-    return F.when(usable, text.try_cast(PRICE_TYPE))
+    return F.when(usable, text.try_cast(as_type))
 
 
-def validate(messages: DataFrame) -> DataFrame:
+def validate(messages: DataFrame, more_numbers: tuple[str, ...] = ()) -> DataFrame:
     """Decode and type every message.
 
     Adds the nine typed fields (``code`` ... ``change_rate``), ``reject_reason``
-    (NULL for a valid message) and ``is_valid``; keeps the input columns.
+    (NULL for a valid message) and ``is_valid``; keeps the input columns.  Fields named in
+    ``more_numbers`` are read like prices, as double, but a message stays valid without them.
     """
-    decoded = decode(messages)
+    decoded = decode(messages, [*TICK_FIELDS, *more_numbers], as_written=False)
     typed = decoded.withColumns({
         "__code": F.when(F.col("code__type") == F.lit("STRING"), F.col("code")),
         **{f"__{f}": _time_value(f) for f in TICK_TIME_FIELDS},
         **{f"__{f}": _price_value(f) for f in TICK_PRICE_FIELDS},
+        **{f"__{f}": _price_value(f, "double") for f in more_numbers},
         "__change_ok": F.coalesce(F.col("change__type").isin("VOID", "STRING"), F.lit(False)),
     })
     times_ok = F.col("__trade_timestamp").isNotNull() & F.col("__timestamp").isNotNull()
@@ -107,7 +113,7 @@ def validate(messages: DataFrame) -> DataFrame:
         "code": F.col("__code"),
         "trade_timestamp": F.col("__trade_timestamp"),
         "timestamp": F.col("__timestamp"),
-        **{f: F.col(f"__{f}") for f in TICK_PRICE_FIELDS},
+        **{f: F.col(f"__{f}") for f in (*TICK_PRICE_FIELDS, *more_numbers)},
         "change": F.when(F.col("__change_ok"), F.col("change")),
     }
     helper = [c for c in out.columns if c.startswith("__") or c.endswith("__type")]
@@ -142,3 +148,8 @@ def minute_of(ts: Column) -> Column:
     """Timestamp floored to its minute (UTC arithmetic on microseconds)."""
     micros = F.unix_micros(ts)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(60_000_000)))
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, independent of session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))

@@ -319,7 +319,106 @@ SELECT lp.code, lp.trade_timestamp, lp.trade_price, mt.english_name, mt.korean_n
   OR mt.global_price_differences OR mt.concentration_of_small_accounts AS any_caution
 FROM lp LEFT JOIN mt ON lp.code = mt.market"""
 
+# -- players ----------------------------------------------------------------------------------
+
+COIN_RECOMMENDATIONS = GAME_BASE + """p AS (
+  SELECT rid, userName, unnest(list_distinct(picks)) AS coin
+  FROM (SELECT row_number() OVER () AS rid, * FROM g) WHERE picks IS NOT NULL),
+s AS (SELECT * FROM p WHERE coin IS NOT NULL),
+w AS (SELECT coin, count(*) AS n FROM s GROUP BY coin),
+l AS (SELECT a.coin AS a, b.coin AS c, count(*) AS both FROM s a JOIN s b ON a.rid = b.rid AND a.coin <> b.coin
+      GROUP BY 1, 2 HAVING count(*) * 1000 >= (SELECT count(*) FROM game_records)),
+h AS (SELECT DISTINCT userName, coin FROM s WHERE userName IS NOT NULL),
+k AS (SELECT h.userName, l.c AS coin, max(CAST(l.both AS DOUBLE) / w.n) AS score
+      FROM h JOIN l ON h.coin = l.a JOIN w ON w.coin = l.a GROUP BY 1, 2)
+SELECT userName, CAST(row_number() OVER (PARTITION BY userName ORDER BY score DESC, coin) AS INTEGER) AS rank, coin, score
+FROM k ANTI JOIN h USING (userName, coin)
+QUALIFY row_number() OVER (PARTITION BY userName ORDER BY score DESC, coin) <= 5"""
+
+PLAYER_RETENTION = """
+WITH a AS (SELECT DISTINCT userName, CAST(landed_at AS DATE) AS day FROM game_records WHERE userName IS NOT NULL),
+f AS (SELECT userName, min(day) AS first_date FROM a GROUP BY userName),
+n AS (SELECT first_date, count(*) AS everyone FROM f GROUP BY first_date)
+SELECT first_date, CAST(day - first_date AS INTEGER) AS day_number, count(*) AS players,
+  CAST(count(*) AS DOUBLE) / any_value(everyone) AS share
+FROM a JOIN f USING (userName) JOIN n USING (first_date) GROUP BY 1, 2"""
+
+PLAYER_COHORT_SHARE = GAME_BASE + """x AS (SELECT 1)
+SELECT userName, count(*) AS games, count(*) FILTER (WHERE balance >= t OR isnan(balance)) AS cohort_games,
+  CAST(count(*) FILTER (WHERE balance >= t OR isnan(balance)) AS DOUBLE) / count(*) AS share
+FROM g, thr WHERE userName IS NOT NULL GROUP BY userName"""
+
+# -- feed monitoring, market pages ------------------------------------------------------------
+
+TICK_GAP_REPORT = TICK_BASE + """n AS (SELECT max(broker_time) AS latest FROM ticker_messages),
+o AS (SELECT code, broker_time AS gap_start,
+        lead(broker_time) OVER (PARTITION BY code ORDER BY broker_time) AS gap_end FROM ok),
+d AS (SELECT code, gap_start, gap_end, epoch_us(coalesce(gap_end, latest)) - epoch_us(gap_start) AS us FROM o, n)
+SELECT code, gap_start, gap_end, us // 1000000 AS gap_seconds FROM d WHERE us > 3600000000"""
+
+TICK_FIELD_PROFILE = """
+WITH j AS (SELECT broker_time, CASE WHEN json_valid(value) THEN value END AS v FROM ticker_messages),
+k AS (SELECT broker_time, v, unnest(json_keys(v)) AS field FROM j WHERE json_type(v) = 'OBJECT'),
+t AS (SELECT broker_time, field, json_type(json_extract(v, '$."' || field || '"')) AS kind FROM k)
+SELECT field, CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'UHUGEINT', 'DOUBLE') THEN 'number'
+                   ELSE lower(kind) END AS json_type,
+  count(*) AS messages, min(broker_time) AS first_seen, max(broker_time) AS last_seen FROM t GROUP BY 1, 2"""
+
+TICK_VWAP_1M = TICK_BASE + """q AS (
+  SELECT *, CASE WHEN json_type(value, '$.trade_volume') IN """ + _NUM + """
+                   OR regexp_full_match(json_extract_string(value, '$.trade_volume'), """ + _DEC + """)
+                 THEN TRY_CAST(json_extract_string(value, '$.trade_volume') AS DOUBLE) END AS volume FROM fw),
+u AS (SELECT *, CASE WHEN volume > 0 THEN volume END AS v FROM q)
+SELECT code, make_timestamp((trade_timestamp - trade_timestamp % 60000) * 1000) AS minute_start,
+  sum(CAST(trade_price AS DOUBLE) * v) / sum(v) AS vwap, coalesce(sum(v), 0.0) AS volume, count(*) AS ticks
+FROM u GROUP BY 1, 2"""
+
+MARKET_WARNING_EPISODES = MARKET_BASE + """w AS (
+  SELECT market, fetched_at, market_warning FROM acc
+  QUALIFY row_number() OVER (PARTITION BY market, fetched_at ORDER BY snapshot_id DESC, position DESC) = 1),
+c AS (SELECT *, coalesce(lag(market_warning) OVER (PARTITION BY market ORDER BY fetched_at), false) AS before FROM w),
+e2 AS (SELECT market, fetched_at AS started_at, market_warning,
+         lead(fetched_at) OVER (PARTITION BY market ORDER BY fetched_at) AS ended_at FROM c WHERE market_warning <> before)
+SELECT market, started_at, ended_at FROM e2 WHERE market_warning"""
+
+_ALL_BASES = (TICK_BASE + GAME_BASE.strip().replace("WITH src AS", "src AS", 1)
+              + MARKET_BASE.strip().replace("WITH s0 AS", "s0 AS", 1))
+
+MARKET_DAILY_REPORT = _ALL_BASES + f"""
+ds AS (SELECT code, CAST(make_timestamp(trade_timestamp * 1000) AS DATE) AS report_date,
+         arg_min(trade_price, trade_timestamp) AS first_price, arg_max(trade_price, trade_timestamp) AS last_price,
+         count(*) AS ticks FROM fw GROUP BY 1, 2),
+pk AS (SELECT coin AS code, CAST(landed_at AS DATE) AS report_date, count(*) AS picks
+       FROM (SELECT landed_at, unnest(picks) AS coin FROM g WHERE picks IS NOT NULL) WHERE coin IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT * FROM ds FULL JOIN pk USING (code, report_date))
+SELECT d.code, report_date, korean_name, english_name, first_price, last_price,
+  CASE WHEN first_price <> 0 THEN (CAST(last_price AS DOUBLE) - CAST(first_price AS DOUBLE)) / CAST(first_price AS DOUBLE) END AS price_change,
+  coalesce(ticks, 0) AS ticks, coalesce(picks, 0) AS picks,
+  (SELECT arg_max(a.market_warning, (a.fetched_at, a.snapshot_id, a.position)) FROM acc a
+   WHERE a.market = d.code AND CAST(a.fetched_at AS DATE) <= d.report_date) AS market_warning
+FROM d LEFT JOIN mt ON mt.market = d.code"""
+
+MARKET_CODE_RECONCILE = _ALL_BASES + f"""
+i AS (
+  SELECT market AS code, 1 AS t, 0 AS l, 0 AS m, 0 AS p, 0 AS s FROM mt
+  UNION ALL SELECT market, 0, 1, 0, 0, 0 FROM acc WHERE snapshot_id =
+    (SELECT snapshot_id FROM chk WHERE accepted ORDER BY fetched_at DESC, snapshot_id DESC LIMIT 1)
+  UNION ALL SELECT code, 0, 0, 1, 0, 0 FROM ok
+  UNION ALL SELECT coin, 0, 0, 0, 1, 0 FROM ({_picks('g')}) WHERE coin IS NOT NULL
+  UNION ALL SELECT coin, 0, 0, 0, 0, 1 FROM ({_slots('g')}))
+SELECT code, max(t) > 0 AS in_market_table, max(l) > 0 AS listed, CAST(sum(m) AS BIGINT) AS messages,
+  CAST(sum(p) AS BIGINT) AS picks, CAST(sum(s) AS BIGINT) AS sells FROM i GROUP BY code"""
+
 CHECK_SQL = {
+    "coin_recommendations": COIN_RECOMMENDATIONS,
+    "player_retention": PLAYER_RETENTION,
+    "player_cohort_share": PLAYER_COHORT_SHARE,
+    "tick_gap_report": TICK_GAP_REPORT,
+    "tick_field_profile": TICK_FIELD_PROFILE,
+    "tick_vwap_1m": TICK_VWAP_1M,
+    "market_warning_episodes": MARKET_WARNING_EPISODES,
+    "market_daily_report": MARKET_DAILY_REPORT,
+    "market_code_reconcile": MARKET_CODE_RECONCILE,
     "coin_ratio": COIN_RATIO,
     "page_time_avg": PAGE_TIME_AVG,
     "sell_time_avg": SELL_TIME_AVG,

@@ -139,6 +139,21 @@ def history(snapshots: DataFrame) -> DataFrame:
         F.lead("fetched_at").over(w2).alias("valid_to"), *MARKET_ATTRIBUTES)
 
 
+def states_at_fetch(elements: DataFrame) -> DataFrame:
+    """(market, fetched_at, market_warning): a market's flag from each fetch time on.  Of several
+    snapshots with one time, and several entries in a snapshot, the last counts."""
+    return pick_per_key(elements, ["market", "fetched_at"], F.struct("snapshot_id", "position"), ["market_warning"], "last")
+
+
+def warning_episodes(snapshots: DataFrame) -> DataFrame:
+    """One row per unbroken period with a market's warning on; ``ended_at`` is NULL while it is."""
+    by_time = Window.partitionBy("market").orderBy("fetched_at")
+    before = F.coalesce(F.lag("market_warning").over(by_time), F.lit(False))
+    turns = states_at_fetch(accepted_elements(snapshots)).withColumn("before", before).where("market_warning <> before")
+    return (turns.withColumn("ended_at", F.lead("fetched_at").over(by_time)).where("market_warning")
+            .select("market", F.col("fetched_at").alias("started_at"), "ended_at"))
+
+
 # -- queries over a tables folder --------------------------------------------------------
 
 def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,6 +200,11 @@ def market_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history(_snapshots(spark, tables_dir))
 
 
+def market_warning_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods during which each market's warning was on."""
+    return warning_episodes(_snapshots(spark, tables_dir))
+
+
 def tick_market_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price board joined with the current market table for names and flags.
 

@@ -24,10 +24,11 @@ from coinpulse.sources.sinks import publish_messages, write_quarantine
 MESSAGE_ID = ["kafka_partition", "kafka_offset"]
 
 
-def valid_ticks(messages: DataFrame) -> DataFrame:
-    """Typed valid ticks, one per valid message, with their topic position."""
-    return (TF.validate(messages).where(F.col("is_valid"))
-            .select(*MESSAGE_ID, "broker_time", *TICK_FIELDS))
+def valid_ticks(messages: DataFrame, more_numbers: tuple[str, ...] = ()) -> DataFrame:
+    """Typed valid ticks, one per valid message, with their topic position and, if wanted,
+    more number fields of the message."""
+    return (TF.validate(messages, more_numbers).where(F.col("is_valid"))
+            .select(*MESSAGE_ID, "broker_time", *TICK_FIELDS, *more_numbers))
 
 
 def allowlisted(ticks: DataFrame, codes: list[str] | None = None) -> DataFrame:
@@ -35,11 +36,11 @@ def allowlisted(ticks: DataFrame, codes: list[str] | None = None) -> DataFrame:
     return ticks.where(F.col("code").isin(list(codes or DEFAULT_TICK_ALLOWLIST)))
 
 
-def tick_table(ticks: DataFrame, policy: str = "first") -> DataFrame:
+def tick_table(ticks: DataFrame, policy: str = "first", more: tuple[str, ...] = ()) -> DataFrame:
     """One row per (code, trade_timestamp) with the fields of the first or last
-    arriving valid message, plus its arrival position."""
+    arriving valid message, those named in ``more`` too, plus its arrival position."""
     with_arrival = ticks.withColumn("arrival", TF.arrival())
-    return pick_per_key(with_arrival, TICK_KEY, F.col("arrival"), TICK_PAYLOAD + ["arrival"], policy)
+    return pick_per_key(with_arrival, TICK_KEY, F.col("arrival"), [*TICK_PAYLOAD, *more, "arrival"], policy)
 
 
 def latest_per_code(table: DataFrame) -> DataFrame:
@@ -75,6 +76,15 @@ def minute_candles(table: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("ticks")))
 
 
+def minute_vwap(table: DataFrame) -> DataFrame:
+    """Volume-weighted mean price per code and minute, over the ticks with a trade_volume above 0;
+    without any, volume is 0 and vwap NULL."""
+    volume = F.when(F.col("trade_volume") > 0, F.col("trade_volume"))
+    return (table.groupBy("code", TF.minute_start_ms(F.col("trade_timestamp")).alias("minute_start"))
+            .agg((F.sum(F.col("trade_price").cast("double") * volume) / F.sum(volume)).alias("vwap"),
+                 F.coalesce(F.sum(volume), F.lit(0.0)).alias("volume"), F.count(F.lit(1)).alias("ticks")))
+
+
 def policy_diff(ticks: DataFrame) -> DataFrame:
     """Keys whose first and last valid message differ in any payload field."""
     with_arrival = ticks.withColumn("arrival", TF.arrival())
@@ -210,6 +220,12 @@ def tick_candles_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
     return minute_candles(first_write_table(spark, tables_dir))
 
 
+def tick_vwap_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute volume-weighted prices per code; each stored tick has the volume of its own message."""
+    volume = ("trade_volume",)
+    return minute_vwap(tick_table(valid_ticks(_messages(spark, tables_dir), volume), "first", volume))
+
+
 def tick_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily first, last, high and low price and tick count per code."""
     return daily_stats(first_write_table(spark, tables_dir))

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from coinpulse.plans import game_records, game_reports, markets, ticks
+from coinpulse.plans import game_records, game_reports, market_pages, markets, players, tick_monitoring, ticks
 from coinpulse.plans.duckdb_sql import CHECK_SQL
 from coinpulse.streaming import tick_ingest
 from tests.helpers import data_root
@@ -36,13 +36,16 @@ QUERIES = {
     **{name: getattr(ticks, name) for name in [
         "tick_validate", "tick_allowlist_filter", "tick_quarantine", "tick_reject_reasons",
         "tick_partition_counts", "tick_late_arrivals", "tick_latest_per_code", "tick_candles_1m",
-        "tick_daily_stats", "tick_duplicate_stats", "dedup_policy_diff", "tick_topic_publish"]},
+        "tick_daily_stats", "tick_vwap_1m", "tick_duplicate_stats", "dedup_policy_diff", "tick_topic_publish"]},
     **{name: getattr(tick_ingest, name) for name in [
         "tick_ingest_first_write", "tick_ingest_allowlist_upsert", "tick_latest_stream",
         "tick_candles_stream"]},
     **{name: getattr(markets, name) for name in [
         "market_snapshot_check", "market_flatten", "market_table_load", "flagged_markets",
-        "market_caution_summary", "market_listing_changes", "tick_market_enrich"]},
+        "market_caution_summary", "market_listing_changes", "market_warning_episodes", "tick_market_enrich"]},
+    **{name: getattr(players, name) for name in ["coin_recommendations", "player_retention", "player_cohort_share"]},
+    **{name: getattr(tick_monitoring, name) for name in ["tick_gap_report", "tick_field_profile"]},
+    **{name: getattr(market_pages, name) for name in ["market_daily_report", "market_code_reconcile"]},
 }
 
 SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(os.path.join(data_root(), s))]
