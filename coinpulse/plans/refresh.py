@@ -1,7 +1,7 @@
 """Daily refresh of the published game reports.
 
-One call reads every landed file under the input prefix once, with the fixed game schema,
-and reduces it to the counts and sums behind all reports.  From these it finds one exact
+One call reads every landed file under the input prefix, with the fixed game schema, and
+reduces it to the counts and sums behind all reports.  From these it finds one exact
 cohort threshold and publishes the twenty reports as JSON Lines files named after them,
 replacing the previous files.  Each run covers the whole prefix; scheduling is the caller's.
 """

@@ -34,18 +34,21 @@ STATE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in (GROUPS | SUMS).item
 
 
 def report_state(clicks: DataFrame) -> DataFrame:
-    """The state of some records, in one pass over them."""
-    def part(kind: str, **values: Column) -> Column:
-        given = {"kind": F.lit(kind), "balance": F.col("balance"), "rows": F.lit(1), **values}
-        for i in (1, 2, 3):
-            given[f"times_{i}"] = given.get(f"time_{i}", F.lit(None)).isNotNull()
-        return F.struct(*[given.get(name, F.lit(None)).cast(of).alias(name) for name, of in (GROUPS | SUMS).items()])
-
-    game = part("game", **{c: F.col(c) for c in ("leverage", "aiRecommend_1", "aiRecommend_2")},
-                **{f"time_{i}": F.col(f"remainingTime_{i}") for i in (1, 2, 3)})
-    picks = F.transform(F.coalesce(coin_picks(F.col("coins")), F.array().cast("array<string>")), lambda c: part("pick", coin=c))
-    sells = F.transform(sell_slots(), lambda s: part("sell", slot=s["slot"], coin=s["coin"], time_1=s["time"]))
-    return merge_states(clicks.select(F.inline(F.concat(F.array(game), picks, sells))))
+    """The state of some records.  Each kind reads only its own columns of them."""
+    balance = F.col("balance")
+    picks = clicks.select("balance", F.explode(coin_picks(F.col("coins"))).alias("coin"))
+    sells = clicks.select("balance", F.inline(sell_slots()))
+
+    def counted(rows: DataFrame, kind: str, keys: list[str], times: dict[int, str]) -> DataFrame:
+        sums = {"rows": F.count("*")}
+        for i, name in times.items():
+            sums |= {f"time_{i}": F.sum(F.col(name).cast("double")), f"times_{i}": F.count(name)}
+        return rows.groupBy(balance, *keys).agg(*[total.alias(name) for name, total in sums.items()]).withColumn("kind", F.lit(kind))
+
+    state = (counted(clicks, "game", ["leverage", "aiRecommend_1", "aiRecommend_2"], {i: f"remainingTime_{i}" for i in (1, 2, 3)})
+             .unionByName(counted(picks, "pick", ["coin"], {}), allowMissingColumns=True)
+             .unionByName(counted(sells, "sell", ["slot", "coin"], {1: "time"}), allowMissingColumns=True))
+    return state.select(*[F.col(name).cast(of) for name, of in (GROUPS | SUMS).items()])
 
 
 def merge_states(states: DataFrame) -> DataFrame:
