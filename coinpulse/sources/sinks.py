@@ -28,7 +28,7 @@ def with_retries(action, attempts: int, what: str, base_delay: float = 1.0):
     return None
 
 
-def write_new(df: DataFrame, path: str, attempts: int, what: str, fmt: str = "parquet") -> None:
+def write_new(df: DataFrame, path: str, attempts: int, what: str, fmt: str = "parquet", partitions: tuple[str, ...] = ()) -> None:
     """Write ``df`` to a folder that must not exist yet, retrying failed attempts.
 
     Each attempt writes a staging folder of its own beside ``path`` and then renames it,
@@ -42,7 +42,7 @@ def write_new(df: DataFrame, path: str, attempts: int, what: str, fmt: str = "pa
     def attempt():
         staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
         try:
-            df.write.format(fmt).save(staging)
+            df.write.format(fmt).partitionBy(*partitions).save(staging)
             fs.rename_new(spark, staging, path)
         except Exception:
             fs.delete(spark, staging)
@@ -138,13 +138,13 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.root}/v={version}")
 
-    def commit(self, table: DataFrame) -> int:
+    def commit(self, table: DataFrame, partitions: tuple[str, ...] = ()) -> int:
         """Write ``table`` as the next version and make it current.  Folders left by
         a commit that failed before its marker was written are skipped, not reused."""
         taken = [int(name[2:]) for name in fs.list_names(self.spark, self.root)
                  if name.startswith("v=") and name[2:].isdigit()]
         version = max(taken + [self.current_version() or 0]) + 1
         path = f"{self.root}/v={version}"
-        write_new(table, path, 1, f"market table version {version}")
+        write_new(table, path, 1, f"version {version} of {self.root}", partitions=partitions)
         fs.write_text(self.spark, self._marker(), str(version))
         return version

@@ -23,7 +23,7 @@ from coinpulse.schemas import PRICE_TYPE, TICK_KEY
 from coinpulse.session import new_work_dir
 from coinpulse.sources import fs
 from coinpulse.sources.sinks import append_batch, stream_name
-from coinpulse.streaming.tick_ingest import ARRIVAL_COLUMNS, STORED_SCHEMA, TickIngest, run_ingest
+from coinpulse.streaming.tick_ingest import ARRIVAL_COLUMNS, TickIngest, run_ingest
 
 EVALUATED_SCHEMA = ", ".join(
     ["code string", "trade_timestamp long", *[f"{c} {PRICE_TYPE.simpleString()}" for c in ("trade_price", "lowest", "highest")],
@@ -110,8 +110,8 @@ class PriceAlerts(TickIngest):
         """Stored ticks of the slices that this batch's ticks can change, marked ``evaluate``, and
         of the slices before those; ``changed`` where the batch replaced a stored tick."""
         at = F.col("trade_timestamp")
-        stored = spark.read.schema(STORED_SCHEMA).parquet(self.table)
-        fresh = (F.col("stream") == stream_name(spark)) & (F.col("batch") == batch_id)
+        stored = self.stored_ticks(spark)
+        fresh = F.coalesce((F.col("stream") == stream_name(spark)) & (F.col("batch") == batch_id), F.lit(False))
         days = (stored.where(fresh).select(F.explode(F.array(*[TF.trade_date(at + k * self.look_back_ms) for k in (-2, 0, 2)])).alias("day"))
                 .distinct().limit(NAMED_DAYS + 1).collect())
         near = stored if len(days) > NAMED_DAYS else stored.where(F.col("trade_date").isin([d["day"] for d in days]))

@@ -15,6 +15,11 @@ first (or last) arrival per key over all batches, which gives the same answer wh
 split into batches, also when an earlier arrival lands in a later batch.  Every write goes
 to partitions named after the stream and the batch: a batch that stopped half-way is
 replayed from the stream checkpoint into the same place.
+
+``compact`` merges what the batches wrote into few files per trade date.  Readers take the
+compacted files together with those of all batches that are still there.  A row found in both
+is the same arrival, so nothing changes before, during and after it, nor when a batch that
+was merged is replayed.
 """
 
 from __future__ import annotations
@@ -31,7 +36,7 @@ from coinpulse.schemas import (
     DEFAULT_TICK_ALLOWLIST, PRICE_TYPE, TICK_FIELDS, TICK_KEY, TICK_MESSAGE_SCHEMA, TICK_PAYLOAD, TICK_TIME_FIELDS)
 from coinpulse.session import new_work_dir
 from coinpulse.sources import fs
-from coinpulse.sources.sinks import append_batch
+from coinpulse.sources.sinks import VersionedTable, append_batch, stream_name
 
 ARRIVAL_COLUMNS = ["arrival_time", "arrival_partition", "arrival_offset"]
 BOARD_COLUMNS = ["code", "trade_timestamp", "trade_price", "change", "change_rate", "timestamp"]
@@ -39,6 +44,9 @@ STORED_SCHEMA = ", ".join(
     f"{f} {'string' if f in ('code', 'change') else 'long' if f in TICK_TIME_FIELDS else PRICE_TYPE.simpleString()}" for f in TICK_FIELDS
 ) + ", arrival_time timestamp, arrival_partition int, arrival_offset long"
 
+#: Ticks that one compacted file should hold.
+TICKS_PER_FILE = 2_000_000
+
 
 @dataclass
 class TickIngest:
@@ -49,11 +57,19 @@ class TickIngest:
     allowlist: list[str] | None = None
     write_attempts: int = 3
     batches: list[int] = field(default_factory=list)
+    #: Folders written by this run that compaction has replaced since.
+    replaced: list[str] = field(default_factory=list)
+    written: set[tuple[str, int]] = field(default_factory=set)
+    compacted_versions: list[int] = field(default_factory=list)
 
     @property
     def table(self) -> str:
         return f"{self.root}/ticks"
 
+    @property
+    def compacted(self) -> str:
+        return f"{self.root}/ticks-compacted"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -89,6 +105,7 @@ class TickIngest:
                 F.col("kafka_offset").alias("arrival_offset")))
             dated = reduced.withColumn("trade_date", TF.trade_date(F.col("trade_timestamp")))
             self._append(dated, self.table, batch_id, ("trade_date",))
+            self.written.add((stream_name(batch.sparkSession), batch_id))
             newest = reduced.groupBy("code").agg(F.max_by(
                 F.struct(*[c for c in reduced.columns if c != "code"]), "trade_timestamp").alias("tick")).select("code", "tick.*")
             self._append(newest, self.board, batch_id)
@@ -112,6 +129,38 @@ class TickIngest:
         writer = writer.trigger(**(trigger or {"availableNow": True}))
         return writer.start()
 
+    # -- compaction ----------------------------------------------------------------------
+
+    def compact(self, spark: SparkSession, ticks_per_file: int = TICKS_PER_FILE) -> None:
+        """Merge all stored ticks into few files per trade date, one row per key.
+
+        The new files count once they are complete and named as current, so a run that stops
+        before leaves the table as it was.  The replaced ones stay for readers that have begun;
+        ``remove_replaced`` removes them."""
+        stored = self.stored_ticks(spark)
+        batches = [tuple(r) for r in stored.where("batch is not null").select("stream", "batch", F.col("trade_date").cast("string")).distinct().collect()]
+        if not batches:
+            return
+        # At most a row per calendar day, so it can always be broadcast.
+        files = self.stored_files(spark).groupBy("trade_date").agg(
+            F.least(F.ceil(F.sum("ticks") / ticks_per_file), F.count("*")).alias("files"))
+        rows = self._winners(stored).withColumn("trade_date", TF.trade_date(F.col("trade_timestamp")))
+        part = F.pmod(F.xxhash64(*TICK_KEY), F.col("files"))
+        table = VersionedTable(spark, self.compacted)
+        version = table.commit(
+            rows.join(F.broadcast(files), "trade_date").withColumn("part", part).repartition("trade_date", "part")
+            .sortWithinPartitions("trade_date", *TICK_KEY).drop("files", "part"), ("trade_date",))
+        self.replaced += [f"{self.table}/trade_date={day}/stream={stream}/batch={batch}" for stream, batch, day in batches if (stream, batch) in self.written]
+        self.replaced += [f"{self.compacted}/v={v}" for v in self.compacted_versions]
+        self.compacted_versions = [version]
+
+    def remove_replaced(self, spark: SparkSession) -> None:
+        """Remove the files that compaction replaced, as far as this run wrote them.  Call it once
+        no reader is left that began before the compaction.  Files of earlier runs stay; they
+        cost readers time but change no row."""
+        while self.replaced:
+            fs.delete(spark, self.replaced.pop())
+
     # -- readers; all give an empty table before the first valid message -----------------
 
     def _stored(self, spark: SparkSession, table: str) -> DataFrame:
@@ -119,9 +168,27 @@ class TickIngest:
             return spark.createDataFrame([], STORED_SCHEMA)
         return spark.read.schema(STORED_SCHEMA).parquet(table)
 
+    def stored_ticks(self, spark: SparkSession) -> DataFrame:
+        """All stored rows with trade_date, and stream and batch unless they are compacted.  A key
+        may have several rows."""
+        place = {"trade_date": "date", "stream": "string", "batch": "long"}
+        # The batches are listed before the current version is looked up: what is no longer in
+        # the one list is then in the other.
+        batches = self._stored(spark, self.table)
+        version = VersionedTable(spark, self.compacted).current_version()
+        if version is not None:
+            batches = batches.unionByName(self._stored(spark, f"{self.compacted}/v={version}"), allowMissingColumns=True)
+        return batches.select("*", *[F.lit(None).alias(c) for c in place if c not in batches.columns]).withColumns(
+            {name: F.col(name).cast(kind) for name, kind in place.items()})
+
+    def stored_files(self, spark: SparkSession) -> DataFrame:
+        """(trade_date, file, ticks): the data files that a reader of the tick table needs."""
+        return (self.stored_ticks(spark).select("trade_date", F.input_file_name().alias("file"))
+                .groupBy("trade_date", "file").agg(F.count("*").alias("ticks")))
+
     def read_table(self, spark: SparkSession) -> DataFrame:
         """The tick table: one row per (code, trade_timestamp)."""
-        return self._winners(self._stored(spark, self.table)).select(*TICK_FIELDS)
+        return self._winners(self.stored_ticks(spark)).select(*TICK_FIELDS)
 
     def read_board(self, spark: SparkSession) -> DataFrame:
         """The newest tick of each code, from one row per code and batch."""
