@@ -124,32 +124,29 @@ def listing_changes(snapshots: DataFrame) -> DataFrame:
     return listed.unionByName(delisted)
 
 
+def states_at_fetch(elements: DataFrame, attributes: list[str]) -> DataFrame:
+    """(market, fetched_at) with a market's attributes from that time on.  Of several snapshots with
+    one fetch time, and of several entries in a snapshot, the last counts."""
+    return pick_per_key(elements, ["market", "fetched_at"], F.struct("snapshot_id", "position"), attributes, "last")
+
+
 def history(snapshots: DataFrame) -> DataFrame:
     """One row per period during which a market's eight attributes stayed the same."""
-    elems = accepted_elements(snapshots)
-    per_snapshot = pick_per_key(elems, ["market", "snapshot_id"], F.col("position"),
-                                ["fetched_at"] + MARKET_ATTRIBUTES, "last")
-    w = Window.partitionBy("market").orderBy("fetched_at", "snapshot_id")
+    per_snapshot = states_at_fetch(accepted_elements(snapshots), MARKET_ATTRIBUTES)
+    w = Window.partitionBy("market").orderBy("fetched_at")
     attrs = F.struct(*MARKET_ATTRIBUTES)
     starts = (per_snapshot.withColumn("prev", F.lag(attrs).over(w))
               .where(F.col("prev").isNull() | ~F.col("prev").eqNullSafe(attrs)))
-    w2 = Window.partitionBy("market").orderBy("fetched_at", "snapshot_id")
     return starts.select(
         "market", F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(w2).alias("valid_to"), *MARKET_ATTRIBUTES)
-
-
-def states_at_fetch(elements: DataFrame) -> DataFrame:
-    """(market, fetched_at, market_warning): a market's flag from each fetch time on.  Of several
-    snapshots with one time, and several entries in a snapshot, the last counts."""
-    return pick_per_key(elements, ["market", "fetched_at"], F.struct("snapshot_id", "position"), ["market_warning"], "last")
+        F.lead("fetched_at").over(w).alias("valid_to"), *MARKET_ATTRIBUTES)
 
 
 def warning_episodes(snapshots: DataFrame) -> DataFrame:
     """One row per unbroken period with a market's warning on; ``ended_at`` is NULL while it is."""
     by_time = Window.partitionBy("market").orderBy("fetched_at")
     before = F.coalesce(F.lag("market_warning").over(by_time), F.lit(False))
-    turns = states_at_fetch(accepted_elements(snapshots)).withColumn("before", before).where("market_warning <> before")
+    turns = states_at_fetch(accepted_elements(snapshots), ["market_warning"]).withColumn("before", before).where("market_warning <> before")
     return (turns.withColumn("ended_at", F.lead("fetched_at").over(by_time)).where("market_warning")
             .select("market", F.col("fetched_at").alias("started_at"), "ended_at"))
 

@@ -5,7 +5,7 @@ import json
 import os
 
 from coinpulse.plans.market_pages import publish_days
-from coinpulse.plans.markets import warning_episodes
+from coinpulse.plans.markets import history, warning_episodes
 from coinpulse.plans.players import recommend_coins
 from coinpulse.schemas import MARKET_SNAPSHOT_SCHEMA
 
@@ -34,8 +34,11 @@ def test_warning_periods(spark):
     # Made-up snapshots.  At hour 3 there are two, of which the later id counts; B is missing at hour 2.
     rows = [(1, hour(1), "x", body(A=True, B=True)), (2, hour(2), "x", body(A=True)), (4, hour(3), "x", body(A=False, B=True)),
             (3, hour(3), "x", body(A=True, B=False)), (5, hour(4), "x", body(A=True, B=False)), (6, hour(5), "x", "[")]
-    found = {tuple(r) for r in warning_episodes(spark.createDataFrame(rows, MARKET_SNAPSHOT_SCHEMA)).collect()}
+    snapshots = spark.createDataFrame(rows, MARKET_SNAPSHOT_SCHEMA)
+    found = {tuple(r) for r in warning_episodes(snapshots).collect()}
     assert found == {("A", hour(1), hour(3)), ("A", hour(4), None), ("B", hour(1), hour(4))}
+    versions = [(r["market"], r["valid_from"]) for r in history(snapshots).collect()]
+    assert len(versions) == len(set(versions)) and ("A", hour(3)) in versions
 
 
 def test_recommendations(spark):
