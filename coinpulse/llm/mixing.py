@@ -1,108 +1,115 @@
 """Interleaving sources in the proportions of target weights (Pfair scheduling).
 
-Each source is cut into blocks of documents.  With weight w, block k may start at slot
-floor(k / w) and must be placed before slot ceil((k + 1) / w); taking the released block
-with the earliest deadline at every slot meets all of these windows.  After any number of
-slots a source is therefore less than one block away from its target share.
-
-Weights are rounded to fractions of one period, so the schedule of a single period, a
-small table, repeats for the whole corpus and Spark places every block by a join with it.
+Each source is cut into blocks of documents.  From its share w of the total weight, block b
+gets a window in the mix: it is released after b / w blocks and due after (b + 1) / w.
+
+Two queues are merged by taking the piece with the earlier deadline, the middle of its
+window, first.  The place at which this puts piece k of a queue with share r has a closed
+form, ceil((k + 1/2) / r) - 1.  So sources are merged in pairs, the two lightest queues first,
+and every row finds its place by itself, by following the forks from its source to the root.
+Nothing repeats after a period, so no rounding adds up.
+
+A fork puts a queue at most half a piece off.  Seen from a source, the queues it runs through
+grow at least like Fibonacci numbers, which leaves it at most 1.68 pieces off in all.  Pieces
+are half a block, so every source is always less than one block away from its target.
 """
 
 from __future__ import annotations
 
 import heapq
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, VariantType
 
 from coinpulse.llm.storage import corpus_table, free_name
 
 OTHERS = "(others)"
+#: Weights are whole numbers that add up to about this.
+UNITS = 10**15
+FORKS = "array<struct<total: decimal(17,0), twice_own: decimal(17,0), first: int>>"
 
 
-def interleave(docs: DataFrame, weights: dict[str, float], into: str = "mix", block_rows: int = 16, period: int = 4096,
+def interleave(docs: DataFrame, weights: dict[str, float], into: str = "mix", block_rows: int = 16,
                id_col: str = "doc_id", source_col: str = "source", spread: int = 1024) -> DataFrame:
-    """``docs`` with a struct column ``into``: lane, block, release, deadline, slot and position.
-
-    Ordering by ``position`` gives the mix.  Every row is placed once: when a source runs
-    out, the others go on in proportion, and ``position`` has gaps there.  Sources without
-    a weight, a NULL source too, share the lane ``(others)``; its weight is that of the key
-    ``(others)`` in ``weights`` or else the smallest one.  Repeated rows are placed
-    separately.  A column of ``docs`` named as ``into`` is replaced.
+    """``docs`` with a struct column ``into``: lane, block, release, deadline and position.
+
+    Ordering by ``position`` gives the mix; release and deadline are positions too.  The last
+    row of a block comes after its release, the first one before its deadline.  Every row is
+    placed once: when a source runs out, the others go on in proportion, and ``position`` has
+    gaps there.  Sources without a weight, a NULL source too, share the lane ``(others)``; its
+    weight is that of the key ``(others)`` in ``weights`` or else the smallest one.  Repeated
+    rows are placed separately.  A column of ``docs`` named as ``into`` is replaced.
     """
-    plan = spark_schedule(docs.sparkSession, weights, period)
-    lane, part, place = (free_name(docs, c) for c in ("lane", "part", "place"))
-    known = [s for s in weights if s != OTHERS]
-    # A large source is numbered in many parts at once, by a hash of the id.
-    rows = docs.withColumns({
-        lane: F.when(F.col(source_col).isin(known), F.col(source_col)).otherwise(F.lit(OTHERS)),
-        part: F.pmod(F.xxhash64(id_col), F.lit(spread)).cast("int")})
-    in_lane = Window.partitionBy(lane).orderBy(part)
-    before = (rows.groupBy(lane, part).agg(F.count("*").alias("n"))
-              .select(F.col(lane).alias("_lane"), F.col(part).alias("_part"),
-                      (F.sum("n").over(in_lane) - F.col("n")).alias("_before")))
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(lane, part).orderBy(id_col)) - 1)
-    row = F.col("_before") + F.col(place)
-    block = F.floor(row / block_rows)
-    again = F.floor(block / F.col("_quota"))
-    slot = again * period + F.col("_slot")
-    mixed = (
-        numbered.join(before, (F.col(lane) == F.col("_lane")) & (F.col(part) == F.col("_part")))
-        .join(F.broadcast(plan), (F.col(lane) == F.col("_plan_lane")) & (block % F.col("_quota") == F.col("_turn"))))
-    return mixed.withColumn(into, F.struct(
-        F.col(lane).alias("lane"), block.alias("block"), (again * period + F.col("_release")).alias("release"),
-        (again * period + F.col("_deadline")).alias("deadline"), slot.alias("slot"),
-        (slot * block_rows + row % block_rows).alias("position"),
-    )).select(*dict.fromkeys([*docs.columns, into]))
-
-
-def quotas(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Whole slots per period for each lane, at least one, by largest remainder."""
+    if block_rows < 2 or block_rows % 2:
+        raise ValueError("block_rows must be even")
+    source, spot, part, place, lane, share, forks, before, row, at = (
+        free_name(docs, c) for c in ("source_", "spot", "part", "place", "lane", "share", "forks", "before", "row", "at"))
+    plan = docs.sparkSession.createDataFrame(lanes(weights), f"{source} string, {lane} string, {share} double, {forks} {FORKS}")
+    # A large source is numbered in many parts at once, by a hash of the row.
+    hashed = [F.col(f"`{f.name}`") for f in docs.schema if not isinstance(f.dataType, (MapType, VariantType))]
+    rows = docs.withColumns({source: F.coalesce(F.col(source_col).cast("string"), F.lit(OTHERS)), spot: F.xxhash64(*hashed)})
+    rows = rows.withColumn(part, F.pmod(spot, F.lit(spread)).cast("int"))
+    counts = rows.groupBy(source, part).agg(F.count("*").alias(place))
+    listed = counts.join(plan, source)
+    unlisted = (counts.join(plan, source, "left_anti")
+                .join(plan.filter(F.col(source) == OTHERS).drop(source), F.lit(True)))
+    in_lane = Window.partitionBy(lane).orderBy(source, part)
+    parts = (listed.unionByName(unlisted)
+             .withColumn(before, F.sum(place).over(in_lane) - F.col(place)).drop(place))
+    half = block_rows // 2
+    block = F.floor(F.col(row) / block_rows)
+    return (
+        rows.withColumn(place, F.row_number().over(Window.partitionBy(source, part).orderBy(spot, id_col)) - 1)
+        .join(parts, [source, part])
+        .withColumn(row, F.col(before) + F.col(place))
+        .withColumn(at, F.expr(f"aggregate({forks}, {row} div {half}, (k, fork) -> "
+                               "(cast(2 * k + 1 as decimal(20,0)) * fork.total - fork.first) div fork.twice_own)"))
+        .withColumn(into, F.struct(
+            F.col(lane).alias("lane"), block.alias("block"),
+            F.floor(block * block_rows / F.col(share)).alias("release"),
+            F.ceil((block + 1) * block_rows / F.col(share)).alias("deadline"),
+            (F.col(at) * half + F.col(row) % half).alias("position")))
+        .select(*(F.col(f"`{c}`") for c in dict.fromkeys([*docs.columns, into]))))
+
+
+def lanes(weights: dict[str, float]) -> list[tuple[str, str, float, list[tuple[Decimal, Decimal, int]]]]:
+    """(source, lane, share, forks) for each weight and for all other sources together.
+
+    Forks lead from the lane to the whole mix.  Each has the weight of both its queues, twice
+    that of the lane's own queue, and 1 if that queue goes first when deadlines are equal.
+    There are at most about 75 of them, since the weights grow along the way."""
     if any(not w > 0 for w in weights.values()):
         raise ValueError("weights must be positive")
     shares = dict(weights)
     shares.setdefault(OTHERS, min(weights.values(), default=1.0))
-    if len(shares) > period:
-        raise ValueError("there are more lanes than slots in a period")
-    scale = (period - len(shares)) / sum(shares.values())
-    slots = {s: 1 + int(w * scale) for s, w in shares.items()}
-    by_rest = sorted(shares, key=lambda s: (int(shares[s] * scale) - shares[s] * scale, s))
-    for s in by_rest[: period - sum(slots.values())]:
-        slots[s] += 1
-    return slots
-
-
-def schedule(slots: dict[str, int], period: int) -> list[tuple[str, int, int, int, int, int]]:
-    """One period: (lane, quota, turn, release, deadline, slot) for each of its blocks."""
-    windows = sorted((k * period // q, -(-(k + 1) * period // q), s, k) for s, q in slots.items() for k in range(q))
-    ready: list[tuple[int, str, int, int]] = []
-    placed, upcoming = [], iter([*windows, (period, 0, "", 0)])
-    following = next(upcoming)
-    for slot in range(period):
-        while following[0] <= slot:
-            release, deadline, lane, turn = following
-            heapq.heappush(ready, (deadline, lane, turn, release))
-            following = next(upcoming)
-        deadline, lane, turn, release = heapq.heappop(ready)
-        placed.append((lane, slots[lane], turn, release, deadline, slot))
-    return placed
-
-
-def spark_schedule(spark: SparkSession, weights: dict[str, float], period: int) -> DataFrame:
-    return spark.createDataFrame(
-        schedule(quotas(weights, period), period),
-        "_plan_lane string, _quota long, _turn long, _release long, _deadline long, _slot long")
-
-
-def tempered_weights(docs: DataFrame, power: float = 0.5, lanes: int = 256, source_col: str = "source") -> dict[str, float]:
-    """Target weights that damp large sources: rows to the given power.  The ``lanes``
-    largest sources get a weight each, all others one together."""
-    counts = docs.groupBy(source_col).agg(F.count("*").alias("n")).filter(F.col(source_col).isNotNull())
-    top = counts.orderBy(F.desc("n"), source_col).limit(lanes).collect()
-    weights = {r[source_col]: float(r["n"]) ** power for r in top}
-    rest = docs.count() - sum(r["n"] for r in top)
-    return weights | {OTHERS: float(max(rest, 1)) ** power}
+    total = sum(shares.values())
+    sizes = [max(1, round(w / total * UNITS)) for w in shares.values()]
+    queues = [(size, i) for i, size in enumerate(sizes)]
+    heapq.heapify(queues)
+    joined: dict[int, tuple[int, int]] = {}
+    while len(queues) > 1:
+        (_, a), (_, b) = heapq.heappop(queues), heapq.heappop(queues)
+        joined[a], joined[b] = (len(sizes), 1), (len(sizes), 0)
+        heapq.heappush(queues, (sizes[a] + sizes[b], len(sizes)))
+        sizes.append(sizes[a] + sizes[b])
+    found = []
+    for i, source in enumerate(shares):
+        forks, queue = [], i
+        while queue in joined:
+            whole, first = joined[queue]
+            forks.append((Decimal(sizes[whole]), Decimal(2 * sizes[queue]), first))
+            queue = whole
+        found.append((source, source, sizes[i] / sizes[-1], forks))
+    return found
+
+
+def tempered_weights(docs: DataFrame, power: float = 0.5, source_col: str = "source") -> dict[str, float]:
+    """Target weights that damp large sources: rows to the given power.  Every source gets its
+    own, so the driver holds one number a source."""
+    counts = docs.groupBy(F.coalesce(F.col(source_col).cast("string"), F.lit(OTHERS)).alias("lane")).agg(F.count("*").alias("n"))
+    return {r["lane"]: float(r["n"]) ** power for r in counts.orderBy("lane").collect()}
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

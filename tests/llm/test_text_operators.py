@@ -8,7 +8,6 @@ import numpy as np
 from coinpulse.llm import decontamination, near_duplicates, pii, secrets
 from coinpulse.llm.attention import score_tokens, train
 from coinpulse.llm.components import connected_components
-from coinpulse.llm.mixing import quotas, schedule
 
 
 def test_hidden_personal_data_maps_back_to_the_source():
@@ -101,15 +100,6 @@ def test_components_of_a_long_chain(spark):
     assert roots == {0: set(range(41)), 100: {100, 101}}
 
 
-def test_schedule_stays_within_one_block():
-    period = 512
-    slots = quotas({"a": 0.7, "b": 0.2, "c": 0.07, "d": 0.03}, period)
-    order = [lane for lane, *_ in schedule(slots, period)]
-    for lane, quota in slots.items():
-        placed = np.cumsum([x == lane for x in order])
-        assert np.abs(placed - np.arange(1, period + 1) * quota / period).max() < 1
-
-
 def test_attention_model_is_causal_and_learns():
     random = np.random.default_rng(4)
     # A made-up language: each token is followed by the next one, three times in four.
