@@ -2,9 +2,10 @@
 
 A text is the set of its five-word shingles.  Its sketch has registers that hold truncated
 minima of hashed shingles on an exponential scale; similar sets agree in many registers.
-Texts that agree in all registers of a band meet in a bucket.  There each is compared with
-one pivot, then with members of other groups only, so a bucket of copies costs one
-comparison per copy.  Of the latter pairs, parities rule out most: a set's shingles are dealt
+Texts that agree in all registers of a band meet in a bucket.  Each is compared with the first
+text that it meets anywhere, then with a pivot of each bucket and at last with the bucket's other
+members, always those of other groups only, so a copy costs about one comparison.  Of the
+last pairs, parities rule out most: a set's shingles are dealt
 over places, and each place keeps whether it got an odd number.  Two sets differ in at least
 as many shingles as places.  A comparison first estimates the similarity from both sketches
 by maximum likelihood; what may be similar enough is confirmed on the full sets.
@@ -31,6 +32,8 @@ BASE, RATE, TOP = 1.001, 20.0, 2**16 - 1
 MULTIPLIERS = np.random.default_rng(11).integers(0, 2**31, BANDS * BAND_SIZE).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 #: Places for parities, in 64-bit numbers.
 PARITY_LONGS = 16
+#: Parts into which the sets that meet one pivot, or form one group, are dealt.
+PARTS = 32
 #: The bands are the registers, those of a band read as one number.
 SKETCH = "n_shingles long, node binary, bands array<long>"
 SETS = "node binary, n long, shingles binary, parities array<long>"
@@ -133,8 +136,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     """Groups of texts linked by a Jaccard similarity of at least ``percent`` percent.
 
     Returns one row per row of ``docs``: doc_id, n_shingles, component_id (smallest doc_id
-    reachable over links), kept (whether that is the row's own id) and text_hash (xxhash64,
-    to tell rows with the same id apart).  Equal sets are one node, so copies cost nothing
+    reachable over links), kept (whether that is the row's own id), text_hash (xxhash64, to
+    tell rows with the same id apart) and chosen.  Chosen are one id and text of each group,
+    also where ids repeat or are NULL.  Equal sets are one node, so copies cost nothing
     further.  A text without words is linked with nothing.  Rows with the same id and text
     are alike; a NULL id is never smallest, and a group of NULL ids only has a NULL
     component_id and is kept.
@@ -145,17 +149,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = checkpointed(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), F.pandas_udf(_sketch, SKETCH)("text").alias("s"))
                         .select("doc_id", "text_hash", "s.*"))
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     nodes = rows.filter("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+        F.min(own).alias("least"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     bands = nodes.select("node", F.posexplode("bands").alias("number", "registers")).select("node", F.xxhash64("number", "registers").alias("band"))
     # Most bands belong to one set only.  Counting them first keeps the rest of the work small.
     shared = bands.groupBy("band").count().filter("count > 1")
     members = checkpointed(bands.join(shared, "band", "left_semi"))
-    pivots = members.groupBy("band").agg(F.min_by("node", F.xxhash64("band", "node")).alias("pivot"))
 
     met = members.select("node").distinct()
     candidates = checkpointed(nodes.join(met, "node").select("node", "n", "bands"))
-    wanted = nodes.join(met, "node").select("doc_id").distinct()
+    wanted = nodes.join(met, "node").select("least.doc_id").distinct()
     sets = checkpointed(
         texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
         .select("text").mapInPandas(_sets, SETS)
@@ -164,12 +168,29 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     def confirmed(pairs: DataFrame) -> DataFrame:
         side = lambda x: candidates.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("bands").alias(f"r_{x}"))
         full = lambda x: sets.select(F.col("node").alias(x), F.col("shingles").alias(f"s_{x}"))
-        likely = (pairs.join(side("a"), "a").join(side("b"), "b")
-                  .filter(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-                  .filter(_may_be_similar(percent / 100 - 0.25)("r_a", "r_b", "n_a", "n_b")).select("a", "b"))
-        return likely.join(full("a"), "a").join(full("b"), "b").filter(_similar(percent)("s_a", "s_b")).select("a", "b")
-
-    links = checkpointed(confirmed(members.join(pivots, "band").filter("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()))
+        # Many sets may meet the same pivot: its own set is copied for every part of them.
+        part = F.pmod(F.xxhash64("a"), F.lit(PARTS)).alias("part")
+        pivots = lambda columns: pairs.select("b", part).distinct().join(columns, "b")
+        likely = checkpointed(
+            pairs.select("a", "b", part).join(side("a"), "a").join(pivots(side("b")), ["b", "part"])
+            .filter(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+            .filter(_may_be_similar(percent / 100 - 0.25)("r_a", "r_b", "n_a", "n_b")).select("a", "b", "part"))
+        copied = likely.select("b", "part").distinct().join(full("b"), "b")
+        return checkpointed(likely.join(full("a"), "a").join(copied, ["b", "part"]).filter(_similar(percent)("s_a", "s_b")).select("a", "b"))
+
+    def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+        """Pairs whose ends are not in one group yet."""
+        root = lambda x: groups.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}"))
+        return (pairs.join(root("a"), "a", "left").join(root("b"), "b", "left")
+                .filter("coalesce(root_a, a) <> coalesce(root_b, b)").select("a", "b"))
+
+    # One comparison a set joins most copies: with the first of all sets that it meets.
+    first = members.groupBy("band").agg(F.min("node").alias("b"))
+    links = confirmed(members.join(first, "band").groupBy(F.col("node").alias("a")).agg(F.min("b").alias("b")).filter("a <> b"))
+    # Then with a pivot of each bucket, which differs from bucket to bucket.
+    pivots = members.groupBy("band").agg(F.min_by("node", F.xxhash64("band", "node")).alias("b"))
+    met_pivots = members.join(pivots, "band").select(F.col("node").alias("a"), "b").filter("a <> b").distinct()
+    links = links.unionAll(confirmed(apart(met_pivots, connected_components(links))))
     groups = connected_components(links)
     placed = members.join(groups, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("band")
@@ -180,16 +201,21 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     across = (open_members.join(others, F.expr(
                   f"band = band_b and root < root_b and {100 + percent} * ({differing}) <= {100 - percent} * (n + n_b)"))
               .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
-    groups = connected_components(links.unionAll(confirmed(across)))
+    groups = connected_components(links.unionAll(confirmed(checkpointed(across))))
 
-    smallest = (nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    named = smallest.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    of_node = smallest.join(named, "root").select("node", "component_id")
-    return (rows.join(of_node, "node", "left")
-            .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
-            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash"))
+    # A large group is looked up in parts, too.
+    linked = nodes.select("node", "least").join(groups, "node").withColumn("part", F.pmod(F.xxhash64("node"), F.lit(PARTS)))
+    partly = linked.groupBy("root", "part").agg(F.min("least").alias("least"))
+    named = partly.select("root", "part").join(partly.groupBy("root").agg(F.min("least").alias("best")), "root")
+    of_node = linked.join(named, ["root", "part"]).select("node", "best")
+    alone = nodes.join(groups, "node", "left_anti").select("node", F.col("least").alias("best"))
+    return (rows.join(of_node.unionAll(alone), "node", "left")
+            .withColumn("best", F.coalesce("best", own))
+            .withColumn("component_id", F.col("best.doc_id"))
+            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash",
+                    own.eqNullSafe(F.col("best")).alias("chosen")))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, with the one document of each that is kept."""
-    return near_duplicates(corpus_table(spark, tables_dir, "documents"))
+    return near_duplicates(corpus_table(spark, tables_dir, "documents")).drop("chosen")

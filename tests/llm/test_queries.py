@@ -51,6 +51,28 @@ def test_pipeline(spark, tables):
     assert shards.select("doc_id").distinct().count() == shards.count()
 
 
+def test_stages_on_awkward_rows_and_empty_tables(spark, odd, empty, tables, tmp_path):
+    for name, rows in (("odd", odd), ("empty", empty)):
+        rows.withColumns({"name": rows["slot"], "chosen": rows["slot"]}).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+        for title, stage in corpus_pipeline.STAGES:
+            kept = stage(spark, docs, tables)
+            if title != "sharding":
+                assert kept.columns == docs.columns
+            if title == "near-duplicate removal":
+                # Repeated rows and copies go; of the empty texts, which are like nothing, all stay.
+                assert sorted(r["doc_id"] or 0 for r in kept.collect()) == ([0, 1, 2, 3, 4, 6] if name == "odd" else [])
+            elif title != "quality classifier":
+                assert kept.count() == docs.count()
+
+
+def test_one_near_copy_stays_where_ids_repeat_or_are_missing(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(i, f"{text} {end}") for i in (None, 5) for end in ("a", "b", "c")], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()] == [5]
+    assert corpus_pipeline.keep_one_of_each(spark, docs.filter("doc_id is null"), "").count() == 1
+
+
 def test_clean_documents_survive_a_contaminated_one_with_their_id(spark, tmp_path):
     passage = "one two three four five six seven eight nine ten"
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
