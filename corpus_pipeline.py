@@ -26,9 +26,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates; of repeated rows, one too."""
-    dropped = near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return (docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]) & (F.xxhash64(docs["text"]) == dropped["_hash"]), "left_anti")
-            .dropDuplicates(["doc_id", "text"]))
+    name, digest = free_name(docs, "name"), free_name(docs, "digest")
+    named = F.coalesce(F.concat(F.lit("="), F.col("doc_id").cast("string")), F.lit("")).alias(name)
+    dropped = near_duplicates(docs).filter("not chosen").select(named, F.col("text_hash").alias(digest)).distinct()
+    # Both steps use the same keys, so the texts are shuffled once.
+    return (docs.select("*", named, F.xxhash64("text").alias(digest)).join(dropped, [name, digest], "left_anti")
+            .dropDuplicates([name, digest]).select(*(F.col(f"`{c}`") for c in docs.columns)))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
