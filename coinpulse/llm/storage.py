@@ -17,11 +17,17 @@ def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, so that later
-    passes neither repeat the work nor depend on an executor that may be lost."""
+    passes neither repeat the work nor depend on an executor that may be lost.
+
+    Spark deletes the shuffle files of earlier steps once its driver has collected the
+    plans that made them as garbage, by default every half hour.  Jobs of many steps would
+    fill the disks until then, so it is asked to do so here."""
     root = checkpoint_root(df.sparkSession)
     if not df.sparkSession.sparkContext.getCheckpointDir():
         df.sparkSession.sparkContext.setCheckpointDir(root)
-    return df.checkpoint()
+    kept = df.checkpoint()
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return kept
 
 
 def free_name(df: DataFrame, wanted: str) -> str:
