@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from bisect import bisect_right
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from coinpulse.llm.storage import corpus_table
 
 KINDS = ("email", "ip", "card", "phone")
+#: Disguised finds may also be a name, a bare "at" and a host, as in "look at example.com".
+HIDDEN_KINDS = tuple(f"hidden_{kind}" for kind in (*KINDS, "maybe_email"))
 FOUND = "kinds array<string>, starts array<int>, ends array<int>"
 
 HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -40,12 +43,13 @@ WORD = r"[A-Za-z0-9_%+-]+"
 AT = r"(?:\s*[\[({<]\s*at\s*[\])}>]\s*|\s+at\s+|\s*@\s*)"
 DOT = r"(?:\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+|\.)"
 #: An @ or a word for it, and a host after it.  After a bare "at" the host ends in a name
-#: of letters, unlike "at 3.5".
+#: of letters, unlike "at 3.5", and holds no end of a sentence, unlike "at noon.Then".
 AT_HOST = re.compile(
     rf"(?:[\[({{<]\s*[Aa][Tt]\s*[\])}}>]|@)\s*(?i:{WORD}(?:{DOT}{WORD})+)"
-    rf"|\s[Aa][Tt]\s+(?i:{WORD}(?:{DOT}{WORD})*{DOT}[a-z]{{2,}}(?![A-Za-z0-9_%+-]))")
+    rf"|\s[Aa][Tt]\s+(?!\S*[a-z]\.[A-Z])(?i:{WORD}(?:{DOT}{WORD})*{DOT}[a-z]{{2,}}(?![A-Za-z0-9_%+-]))")
 #: The part before it, read backwards.
 LOCAL_BACKWARDS = re.compile(rf"(?i){WORD}(?:(?:\s*[\])}}>]\s*tod\s*[\[({{<]\s*|\s+tod\s+|\.){WORD})*")
+MAY_BE_PROSE = re.compile(r"(?i)[^\s@]+\s+at\s+[^\s@]+")
 AT_OR_DOT = re.compile(rf"(?i)(?P<at>{AT})|{DOT}")
 SPELLED = re.compile(rf"(?i)\b(?=[efnostz])(?:(?:{'|'.join(DIGIT_WORDS)})\b[\s,-]*){{7,}}")
 DIGIT_WORD = re.compile(rf"(?i)({'|'.join(DIGIT_WORDS)})[\s,-]*")
@@ -105,7 +109,7 @@ def rewrites(text: str) -> list[tuple[int, int, str]]:
 
 
 def hidden_spans(text: str) -> list[tuple[int, int, int]]:
-    """(start, kind number, end) in ``text`` of what the patterns find only once disguises are undone."""
+    """(start, number in HIDDEN_KINDS, end) in ``text`` of what the patterns find only once disguises are undone."""
     unusual = UNUSUAL.search(text) is not None
     plain = text.translate(TO_PLAIN) if unusual else text
     changes = rewrites(plain)
@@ -121,8 +125,10 @@ def hidden_spans(text: str) -> list[tuple[int, int, int]]:
             source.append(start if begin != start or piece is not new else end)
     back = lambda i: _source_of(i, at, source)
     base = base_spans(text)
+    begins, reached = [s for s, _, _ in base], [0, *accumulate((e for _, _, e in base), max)]
     found = [(back(s)[0], kind, back(e - 1)[1]) for s, kind, e in base_spans("".join(pieces))]
-    return [(s, kind, e) for s, kind, e in found if not any(a <= s and e <= b for a, _, b in base)]
+    return [(s, len(KINDS) if kind == 0 and MAY_BE_PROSE.fullmatch(plain, s, e) else kind, e)
+            for s, kind, e in found if e > reached[bisect_right(begins, s)]]
 
 
 def _source_of(i: int, at: list[int], source: list[int]) -> tuple[int, int]:
@@ -137,8 +143,8 @@ def _find(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
         text = text or ""
-        spans = sorted([(s, k, e, "") for s, k, e in base_spans(text)] + [(s, k, e, "hidden_") for s, k, e in hidden_spans(text)])
-        rows.append(([hidden + KINDS[k] for _, k, _, hidden in spans], [s for s, *_ in spans], [e for _, _, e, _ in spans]))
+        spans = sorted([(s, k, e, KINDS) for s, k, e in base_spans(text)] + [(s, k, e, HIDDEN_KINDS) for s, k, e in hidden_spans(text)])
+        rows.append(([names[k] for _, k, _, names in spans], [s for s, *_ in spans], [e for _, _, e, _ in spans]))
     return pd.DataFrame(rows, columns=["kinds", "starts", "ends"])
 
 
@@ -146,6 +152,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Personal data in every text: doc_id, kinds, starts and ends, in order of start.
 
     Disguised finds have kinds that begin with ``hidden_`` and are never part of a plain find, though they may extend one.
+    ``hidden_maybe_email`` is a word, a bare "at" and a host name, which may well be prose.
     NULL texts have none; repeated rows are kept.  Offsets are code points, end exclusive.
     """
     return (docs.select(F.col(id_col).alias("doc_id"), F.pandas_udf(_find, FOUND)(text_col).alias("found"))

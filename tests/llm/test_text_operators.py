@@ -128,7 +128,23 @@ def test_few_credentials_still_teach_a_format():
 
 
 def test_disguised_addresses_do_not_depend_on_other_words():
-    for address in ("jane at example.com", "jane @ example.com", "jane.doe AT mail.example.com", "jane dot doe (at) example.com"):
+    for address, kind in (("jane at example.com", "maybe_email"), ("jane @ example.com", "email"),
+                          ("jane.doe AT mail.example.com", "maybe_email"), ("jane dot doe (at) example.com", "email"),
+                          ("jane at example dot com", "email")):
         for text in (f"ask {address} today", f"an anecdote: {address}"):
-            assert [(text[s:e], pii.KINDS[k]) for s, k, e in pii.hidden_spans(text)] == [(address, "email")]
+            assert [(text[s:e], pii.HIDDEN_KINDS[k]) for s, k, e in pii.hidden_spans(text)] == [(address, f"hidden_{kind}")]
     assert pii.hidden_spans("it stood at 3.5 points, an anecdote") == []
+
+
+def test_prose_is_no_hidden_address():
+    for text in ("look at example.com", "we arrived at noon.Then it rained", "join us at home.it is warm", "she works at amazon.com"):
+        assert all(pii.HIDDEN_KINDS[k] == "hidden_maybe_email" for _, k, _ in pii.hidden_spans(text))
+    assert pii.hidden_spans("we arrived at noon.Then it rained") == []
+
+
+def test_hidden_finds_inside_plain_ones_are_left_out():
+    # Many made-up addresses, every other one in disguise.
+    text = " ; ".join(f"u{i}@mail.example.org ; v{i} [at] mail.example.org" for i in range(3000))
+    assert len(pii.base_spans(text)) == 3000
+    found = pii.hidden_spans(text)
+    assert len(found) == 3000 and all(text[s] == "v" and text[e - 3 : e] == "org" for s, _, e in found)
