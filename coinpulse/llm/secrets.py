@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +48,9 @@ def base_secrets(text: str) -> list[tuple[int, int, int, str]]:
 def _scan(text: str | None) -> tuple[list, ...]:
     text = text or ""
     base = base_secrets(text)
-    others = [m for m in CANDIDATE.finditer(text) if not any(s < m.end() and m.start() < e for s, _, e, _ in base)]
+    # A candidate overlaps a known secret if one that starts before its end reaches beyond its start.
+    begins, reached = [s for s, *_ in base], [0, *accumulate((e for _, _, e, _ in base), max)]
+    others = [m for m in CANDIDATE.finditer(text) if reached[bisect_left(begins, m.end())] <= m.start()]
     return ([KINDS[k] for _, k, _, _ in base], [s for s, *_ in base], [e for _, _, e, _ in base], [t for *_, t in base],
             [m.start() for m in others], [m.end() for m in others], [m[0] for m in others])
 
