@@ -36,15 +36,13 @@ def rebuild_messages(events: DataFrame) -> DataFrame:
     (same seq, kind and text) counts once.  NULL text adds nothing and NULL role is
     empty.  Messages are told apart by conv_id, turn and role.
     """
-    start = F.array_max(F.transform(F.filter("log", lambda e: e["kind"] != "delta"), lambda e: e["seq"]))
     kept = F.filter("log", lambda e: e["seq"] >= F.coalesce(F.col("start"), e["seq"]))
     return (
         events.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                       F.struct("seq", F.when(F.col("kind") == "delta", "delta").otherwise("").alias("kind"),
                                F.coalesce("text", F.lit("")).alias("text")).alias("event"))
         .groupBy("conv_id", "turn", "role")
-        .agg(F.array_sort(F.array_distinct(F.collect_list("event"))).alias("log"))
-        .withColumn("start", start)
+        .agg(F.array_sort(F.collect_set("event")).alias("log"), F.max(F.when(F.col("event.kind") != "delta", F.col("event.seq"))).alias("start"))
         .select("conv_id", "turn", "role", F.array_join(F.transform(kept, lambda e: e["text"]), "").alias("text")))
 
 

@@ -44,6 +44,13 @@ def test_chat_events_fold_and_round_trip(spark):
     assert chat.conversation_digests(events.limit(0)).count() == 0
 
 
+def test_a_message_of_many_deltas(spark):
+    # A made-up stream of single words, each logged twice.
+    deltas = (spark.range(20_000).selectExpr("1L as conv_id", "0 as turn", "'user' as role", "id as seq", "'delta' as kind", "concat(id, ' ') as text"))
+    message = chat.rebuild_messages(deltas.unionAll(deltas)).first()
+    assert message["text"] == "".join(f"{i} " for i in range(20_000))
+
+
 def test_pipeline(spark, tables):
     shards = corpus_pipeline.run(spark, tables)
     total = spark.read.parquet(tables + "/documents.parquet").count()
