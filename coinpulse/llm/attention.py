@@ -38,14 +38,14 @@ class AttentionModel:
     def attend(self, inputs: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
         """Attention weights and hidden states of blocks, given the blocks before them."""
         seen = np.concatenate([before, inputs], axis=1)
-        keys, values, queries = self.key[seen], self.value[seen], self.query[inputs]
+        keys, values, queries = self.key.take(seen, 0), self.value.take(seen, 0), self.query.take(inputs, 0)
         weights = queries @ keys.transpose(0, 2, 1)
         weights += np.where(VISIBLE, self.distance[DISTANCE], np.float32(HIDDEN))
         first = np.flatnonzero(before[:, 0] > self.end)  # nothing comes before a text
         weights[first, :, :BLOCK] = HIDDEN
         np.exp(np.minimum(weights, 60, out=weights), out=weights)
-        weights /= weights.sum(axis=2, keepdims=True)
-        return seen, queries, keys, values, weights, weights @ values + self.own[inputs]
+        weights /= weights @ np.ones((2 * BLOCK, 1), np.float32)
+        return seen, queries, keys, values, weights, weights @ values + self.own.take(inputs, 0)
 
     def log_probabilities(self, inputs: np.ndarray, before: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log probability of each target; 0 where the target is padding."""

@@ -1,11 +1,10 @@
 """Scoring texts with a language model over subwords.
 
-Words are split into the subwords of a public vocabulary.  Counts over the whole training
-corpus put every subword into a class: frequent ones have their own, rarer ones share one.
-A causal self-attention model gives the probability of the next class, the counts that of
-the subword within its class.  Word counts of the corpus are mixed in: a word's probability
-is a weighted mean of the model's and its smoothed share of all tokens, in which all unseen
-words are one unknown word.  That share alone gives the unigram score beside it.
+Words are split into the subwords of a public vocabulary, and every subword is written in a
+few symbols: frequent ones in a single one, rare ones in up to four, no code being the start
+of another.  A causal self-attention model gives the probability of each symbol after all
+symbols before it in its window, so the product is that of the subwords themselves, and the
+probabilities of all texts add up to 1.  Word counts of the corpus give a unigram score beside it.
 
 The most frequent words, a bounded list, go to every task; the counts of all others are
 looked up by a join, which then has no frequent keys.
@@ -13,6 +12,7 @@ looked up by a join, which then has no frequent keys.
 
 from __future__ import annotations
 
+import heapq
 import os
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -21,19 +21,17 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from coinpulse.llm.attention import AttentionModel, log_shares, score_tokens, train
 from coinpulse.llm.storage import checkpointed, corpus_table, slices
 
-OWN_CLASSES, SHARED_CLASSES = 48, 15
+#: Symbols that subwords are written in; the end of a text is one more.
+SYMBOLS = 63
 END = b""
-#: Share of the attention model in a word's probability; the rest is that of its count.
-MODEL_SHARE = 0.1
-SCORED = ("n_tokens long, n_listed long, listed_base double, listed_score double, "
-          "other_words array<binary>, other_logs array<double>")
+SCORED = "n_tokens long, n_listed long, listed_base double, score double, other_words array<binary>"
 
 
 def words(text: str | None) -> list[bytes]:
@@ -43,18 +41,16 @@ def words(text: str | None) -> list[bytes]:
 
 @dataclass
 class Subwords:
-    """A subword vocabulary with a class and a log probability within it for each id."""
+    """A subword vocabulary with the symbols of each id."""
 
     tokenizer: bytes
-    class_of: np.ndarray
-    within: np.ndarray
+    symbols: list[bytes]
 
     def __post_init__(self):
         self.codes: dict[bytes, bytes] = {END: b""}
-        self.parts: dict[bytes, float] = {END: 0.0}
 
     def __reduce__(self):
-        return Subwords, (self.tokenizer, self.class_of, self.within)
+        return Subwords, (self.tokenizer, self.symbols)
 
     def learn_words(self, new: set[bytes], keep: int = 1_000_000) -> None:
         """Split words not met before.  What is known is forgotten beyond ``keep`` words."""
@@ -62,11 +58,10 @@ class Subwords:
             self.__post_init__()
         new = list(new - self.codes.keys())
         for word, ids in zip(new, split_words(self.tokenizer, new), strict=True):
-            self.codes[word] = self.class_of[ids].tobytes()
-            self.parts[word] = float(self.within[ids].sum())
+            self.codes[word] = b"".join(map(self.symbols.__getitem__, ids))
 
     def encode(self, texts: list[list[bytes]]) -> list[bytes]:
-        """The classes of each text's words."""
+        """The symbols of each text's words."""
         self.learn_words({w for ws in texts for w in ws})
         return [b"".join(map(self.codes.__getitem__, ws)) for ws in texts]
 
@@ -95,8 +90,25 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(text_col).mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def shortest_codes(weights: np.ndarray, symbols: int = SYMBOLS) -> list[bytes]:
+    """Codes with the least mean length in which none is the start of another (Huffman's)."""
+    codes = [b""] * len(weights)
+    heap = [(weight, i, [i]) for i, weight in enumerate(weights.tolist())]
+    heapq.heapify(heap)
+    # With a smaller first group, all others are full.
+    together = 2 + (len(heap) - 2) % (symbols - 1)
+    while len(heap) > 1:
+        group = [heapq.heappop(heap) for _ in range(together)]
+        for symbol, (_, _, members) in enumerate(reversed(group)):
+            for i in members:
+                codes[i] = bytes([symbol]) + codes[i]
+        heapq.heappush(heap, (sum(g[0] for g in group), group[0][1], [i for g in group for i in g[2]]))
+        together = symbols
+    return codes
+
+
 def subword_classes(counts: DataFrame, tokenizer: bytes) -> Subwords:
-    """Classes of about equal weight for all subwords, from the words' counts."""
+    """Symbols, the classes that the model tells apart, for all subwords, from the words' counts."""
     size = SentencePieceProcessor(model_proto=tokenizer).get_piece_size()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,24 +123,18 @@ def subword_classes(counts: DataFrame, tokenizer: bytes) -> Subwords:
     weight = np.full(size, 0.5)
     for row in seen:
         weight[row["id"]] += row["n"]
-    order = np.argsort(-weight, kind="stable")
-    class_of = np.empty(size, np.uint8)
-    class_of[order[:OWN_CLASSES]] = np.arange(OWN_CLASSES)
-    rest = order[OWN_CLASSES:]
-    below = np.cumsum(weight[rest]) - weight[rest]
-    class_of[rest] = OWN_CLASSES + (below / weight[rest].sum() * SHARED_CLASSES).astype(np.int64)
-    return Subwords(tokenizer, class_of, np.log(weight / np.bincount(class_of, weight)[class_of]))
+    return Subwords(tokenizer, shortest_codes(weight))
 
 
 def fit_attention(training: DataFrame, subwords: Subwords, passes: int = 2, text_col: str = "text") -> AttentionModel:
     """An attention model that every text of ``training`` teaches, once a pass.
 
     The encoded texts are dealt out evenly and put in the order of a hash of their row
-    numbers, so every partition is a mixture of the corpus, however that is sorted.  In a pass each partition goes on from
-    the same weights with its own texts; the mean of the results, weighted by subwords, starts
-    the next pass.  Only sums leave the tasks.
+    numbers, so every partition is a mixture of the corpus, however that is sorted.  In a pass
+    each partition goes on from the same weights with its own texts; the mean of the results,
+    weighted by symbols, starts the next pass.  Only sums leave the tasks.
     """
-    spark, classes = training.sparkSession, OWN_CLASSES + SHARED_CLASSES + 1
+    spark, classes = training.sparkSession, SYMBOLS + 1
     vocabulary = spark.sparkContext.broadcast(subwords)
 
     @F.pandas_udf("binary")
@@ -166,38 +172,42 @@ def fit_attention(training: DataFrame, subwords: Subwords, passes: int = 2, text
 
 def _scorer(shared: Broadcast) -> Callable:
     def of_texts(texts: pd.Series) -> pd.DataFrame:
-        counts, total, subwords, model = shared.value
-        split = [[*words(t), END] for t in texts]
-        flat = [w for ws in split for w in ws]
-        subwords.learn_words(set(flat))
-        codes = subwords.codes
-        first = np.cumsum([0, *map(len, split)])[:-1]
-        # Log probability of each word: those of its subwords, which follow one another.
-        lengths = np.maximum(np.fromiter((len(codes[w]) for w in flat), np.int64, len(flat)), 1)
-        tokens = score_tokens(model, [b"".join(map(codes.__getitem__, ws)) for ws in split])
-        logs = np.add.reduceat(tokens, np.cumsum(lengths) - lengths, dtype=np.float64)
-        logs += np.fromiter(map(subwords.parts.__getitem__, flat), np.float64, len(flat)) + np.log(MODEL_SHARE)
-        n = np.fromiter((counts.get(w, 0) for w in flat), np.int64, len(flat))
-        mixed = np.where(n > 0, np.logaddexp(logs, np.log((n + 1) / total * (1 - MODEL_SHARE))), 0)
-        others = [np.flatnonzero(part == 0) + i for i, part in zip(first, np.split(n, first[1:]), strict=True)]
+        counts, subwords, model = shared.value
+        split = [words(t) for t in texts]
+        coded = subwords.encode(split)
+        tokens = score_tokens(model, coded)
+        start = np.cumsum([0, *(len(code) + 1 for code in coded)])[:-1]
+        n = np.fromiter((counts.get(w, 0) for ws in split for w in (*ws, END)), np.int64)
+        first = np.cumsum([0, *(len(ws) + 1 for ws in split)])[:-1]
         return pd.DataFrame({
-            "n_tokens": [len(ws) for ws in split], "n_listed": np.add.reduceat(n > 0, first, dtype=np.int64),
-            "listed_base": np.add.reduceat(np.log10(n + 1), first), "listed_score": np.add.reduceat(mixed, first),
-            "other_words": [[flat[i] for i in at] for at in others], "other_logs": [logs[at] for at in others]})
+            "n_tokens": [len(ws) + 1 for ws in split], "n_listed": np.add.reduceat(n > 0, first, dtype=np.int64),
+            "listed_base": np.add.reduceat(np.log10(n + 1), first),
+            "score": np.add.reduceat(tokens, start, dtype=np.float64) / np.log(10),
+            "other_words": [[w for w in (*ws, END) if w not in counts] for ws in split]})
 
     def score(texts: pd.Series) -> pd.DataFrame:
         return pd.concat([of_texts(part) for part in slices(texts)], ignore_index=True)
     return F.pandas_udf(score, SCORED)
 
 
+def frequent_words(counts: DataFrame, most: int) -> dict[bytes, int]:
+    """Counts of all words from some frequency on, ``most`` words at most."""
+    # Few counts differ: n words with counts of their own take n * n / 2 tokens.
+    words_by_count = counts.groupBy("n").agg(F.count("*").alias("words"))
+    least = (words_by_count.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("n"))))
+             .where(F.col("words") <= most).agg(F.min("n")).first()[0])
+    return {bytes(r["word"]): r["n"] for r in counts.where(F.col("n") >= F.lit(least)).collect()}
+
+
 def score_documents(docs: DataFrame, training: DataFrame, tokenizer: str | None = None, listed_words: int = 100_000) -> DataFrame:
     """Log10 probabilities of every text in ``docs``, learned from the texts of ``training``.
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens that occur in
     ``training``), train_tokens, base_score (unigrams with add-one smoothing) and score
-    (the attention model mixed with the unigrams).  All counts and the attention weights
-    are learned from the whole of ``training``.  ``tokenizer`` is a sentencepiece model file, by default that in TOKENIZER_DIR.  NULL
-    texts count as empty; repeated rows are kept; without training texts nothing is known.
+    (the attention model).  All counts and the attention weights are learned from the whole
+    of ``training``.  ``tokenizer`` is a sentencepiece model file, by default that in
+    TOKENIZER_DIR.  NULL texts count as empty; repeated rows are kept; without training
+    texts nothing is known.
     """
     spark = docs.sparkSession
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
@@ -207,25 +217,16 @@ def score_documents(docs: DataFrame, training: DataFrame, tokenizer: str | None
     total = size["tokens"] + size["distinct"] + 1
     subwords = subword_classes(counts, vocabulary)
     model = fit_attention(training, subwords)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(listed_words).collect()
-    listed = {bytes(r["word"]): r["n"] for r in frequent}
-    shared = spark.sparkContext.broadcast((listed, total, subwords, model))
+    shared = spark.sparkContext.broadcast((frequent_words(counts, listed_words), subwords, model))
 
     rows = checkpointed(docs.select("doc_id", _scorer(shared)("text").alias("s")).select("doc_id", "s.*"))
     rows = rows.withColumn("row", F.monotonically_increasing_id())
-    # The same mixture for words that are not listed: log(exp(a) + exp(b)).
-    seen = F.coalesce("n", F.lit(0)) + 1
-    counted = F.log(seen / total * (1 - MODEL_SHARE))
-    mixed = F.greatest("log", counted) + F.log1p(F.exp(-F.abs(F.col("log") - counted)))
-    others = (rows.select("row", F.explode(F.arrays_zip("other_words", "other_logs")).alias("o"))
-              .select("row", F.col("o.other_words").alias("word"), F.col("o.other_logs").alias("log"))
-              .join(counts, "word", "left").groupBy("row")
-              .agg(F.count("n").alias("found"), F.sum(F.log10(seen)).alias("base"), F.sum(mixed).alias("mixed")))
+    others = (rows.select("row", F.explode("other_words").alias("word")).join(counts, "word", "left").groupBy("row")
+              .agg(F.count("n").alias("found"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("base")))
     plus = lambda listed, other: F.col(listed) + F.coalesce(other, F.lit(0))
     return rows.join(others, "row", "left").select(
         "doc_id", "n_tokens", plus("n_listed", "found").alias("n_known"), F.lit(size["tokens"]).cast("long").alias("train_tokens"),
-        (plus("listed_base", "base") - F.col("n_tokens") * float(np.log10(total))).alias("base_score"),
-        (plus("listed_score", "mixed") / float(np.log(10))).alias("score"))
+        (plus("listed_base", "base") - F.col("n_tokens") * float(np.log10(total))).alias("base_score"), "score")
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:

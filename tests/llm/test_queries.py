@@ -98,3 +98,12 @@ def test_every_training_text_teaches_the_attention_model(spark):
     model = language_model.fit_attention(spark.createDataFrame(texts, "text string").coalesce(2), subwords)
     for text in (first, second):
         assert score_tokens(model, subwords.encode([language_model.words(text)])).mean() > np.log(0.5)
+
+
+def test_the_attention_model_sees_each_rare_word_as_itself(spark):
+    # Made-up counts: rare words beside very frequent ones.
+    rare = [w.encode() for w in "marble cactus violin harbor saddle pepper tunnel velvet".split()]
+    counts = spark.createDataFrame([(f"w{i}".encode(), 10_000) for i in range(500)] + [(w, 1) for w in rare], "word binary, n long")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        subwords = language_model.subword_classes(counts, file.read())
+    assert len(set(subwords.encode([[w] for w in rare]))) == len(rare)

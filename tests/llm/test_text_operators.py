@@ -8,6 +8,7 @@ import numpy as np
 from coinpulse.llm import decontamination, near_duplicates, pii, secrets
 from coinpulse.llm.attention import score_tokens, train
 from coinpulse.llm.components import connected_components
+from coinpulse.llm.language_model import SYMBOLS, shortest_codes
 
 
 def test_hidden_personal_data_maps_back_to_the_source():
@@ -116,6 +117,15 @@ def test_attention_model_is_causal_and_learns():
     assert np.allclose(scores[:100], changed[:100], atol=1e-4)
 
 
+def test_the_language_model_tells_all_subwords_apart():
+    # Made-up counts: few frequent subwords and many rare ones.
+    codes = shortest_codes(1 / np.arange(1.0, 20_001.0))
+    assert len(set(codes)) == 20_000 and len(codes[0]) == 1
+    starts = {code[:n] for code in codes for n in range(len(code))}
+    assert not starts & set(codes)
+    assert 1 - 1e-3 < sum(float(SYMBOLS) ** -len(code) for code in codes) <= 1 + 1e-9
+
+
 def test_few_credentials_still_teach_a_format():
     random = np.random.default_rng(8)
     # Made-up credentials: too few of each kind for a format of its own.
