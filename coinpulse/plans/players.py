@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from coinpulse.sources import tables
 
 #: Coins are linked if at least one record in so many holds both.
 LINKED_RECORDS = 1000
+#: Records whose players are given recommendations in one task.
+RECORDS_PER_PART = 10_000
 
 
 def coin_links(records: DataFrame) -> DataFrame:
@@ -36,11 +40,14 @@ def coin_links(records: DataFrame) -> DataFrame:
 def recommend_coins(records: DataFrame, most: int = 5) -> DataFrame:
     """Up to ``most`` coins per player that they never picked, by the strongest link from a coin
     that they did; equal scores in binary order of the coin."""
+    # A pick becomes one row per link, so players are dealt over parts by their number, not by bytes.
+    parts = math.ceil(records.count() / RECORDS_PER_PART) or 1
     picked = (records.where("userName is not null").select("userName", F.explode(coin_picks(F.col("coins"))).alias("coin"))
-              .where("coin is not null").distinct())
-    linked = picked.join(coin_links(records), "coin").select("userName", F.col("other").alias("coin"), "strength")
+              .where("coin is not null").distinct().repartition(parts, "userName"))
+    links = coin_links(records).groupBy("coin").agg(F.collect_list(F.struct(F.col("other").alias("coin"), "strength")).alias("links"))
     # Picked coins come along without a score, which tells them from candidates in one grouping.
-    candidates = (linked.unionByName(picked.withColumn("strength", F.lit(None).cast("double")))
+    itself = F.array(F.struct("coin", F.lit(None).cast("double").alias("strength")))
+    candidates = (picked.join(F.broadcast(links), "coin", "left").select("userName", F.inline(F.coalesce(F.concat(itself, "links"), itself)))
                   .groupBy("userName", "coin").agg(F.max("strength").alias("score"), F.bool_or(F.isnull("strength")).alias("picked")).where("not picked"))
     rank = F.row_number().over(Window.partitionBy("userName").orderBy(F.desc("score"), "coin"))
     return candidates.withColumn("rank", rank).where(F.col("rank") <= most).select("userName", "rank", "coin", "score")

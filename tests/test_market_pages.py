@@ -48,3 +48,11 @@ def test_recommendations(spark):
         spark.createDataFrame(rows, "userName string, coins string")).collect()}
     assert found == {("x", 1): ("D", 0.333), ("x", 2): ("C", 0.25), ("y", 1): ("D", 0.333), ("y", 2): ("C", 0.25),
                      ("z", 1): ("B", 0.5), ("w", 1): ("B", 0.5), ("w", 2): ("C", 0.25)}
+
+
+def test_more_records_are_given_recommendations_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("coinpulse.plans.players.RECORDS_PER_PART", 10)
+    records = spark.range(200).selectExpr("concat('player', id) as userName", """if(id % 2 = 0, '["A","B"]', '["A"]') as coins""")
+    found = recommend_coins(records)
+    assert found.rdd.getNumPartitions() == 20
+    assert {(r["coin"], r["score"]) for r in found.collect()} == {("B", 0.5)} and found.count() == 100
