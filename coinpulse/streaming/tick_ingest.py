@@ -89,9 +89,10 @@ class TickIngest:
     # -- one micro-batch ---------------------------------------------------------------
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        checked = TF.validate(batch).persist()
+        is_valid = F.col("is_valid")
+        # Texts are most of a batch, and only those of rejected messages are written.
+        checked = TF.validate(batch).withColumn("value", F.when(~is_valid, F.col("value"))).drop("parsed").persist()
         try:
-            is_valid = F.col("is_valid")
             self._append(checked.where(~is_valid).select(
                 "kafka_partition", "kafka_offset", "broker_time", "value", "reject_reason"), self.quarantine, batch_id)
             self._append(checked.groupBy("kafka_partition").agg(

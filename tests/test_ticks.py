@@ -181,3 +181,17 @@ def test_an_earlier_arrival_in_a_later_batch_wins(spark, scratch_dir):
     ingest.process_batch(messages(spark, [(2, 0, tick("KRW-BTC", 1000, 2, 1.0))]), 1)
     assert keyed(ingest.read_table(spark)) == {("KRW-BTC", 1000): 2}
     assert ingest.read_board(spark).first()["timestamp"] == 2
+
+
+def test_an_ingest_keeps_no_texts_of_valid_messages_in_memory(spark, scratch_dir, monkeypatch):
+    # Made-up messages, two of them corrupted on purpose.
+    texts = [tick("A", 1000, 1, 100), tick("A", 2000, 1, 101), "{broken", tick("A", "soon", 1, 100)]
+    messages = spark.createDataFrame([(0, i, T0, text) for i, text in enumerate(texts)], TICK_MESSAGE_SCHEMA)
+    kept, frame = [], type(messages)
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self) or persist(self, *level))
+    job = TickIngest(scratch_dir)
+    job.process_batch(messages, 0)
+    (checked,) = kept
+    assert [r["value"] for r in checked.orderBy("kafka_offset").collect()] == [None, None, *texts[2:]]
+    assert sorted(r["value"] for r in spark.read.parquet(job.quarantine).collect()) == sorted(texts[2:])
