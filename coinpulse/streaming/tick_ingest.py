@@ -104,7 +104,9 @@ class TickIngest:
             reduced = self._winners(valid.select(
                 *TICK_FIELDS, F.col("broker_time").alias("arrival_time"), F.col("kafka_partition").alias("arrival_partition"),
                 F.col("kafka_offset").alias("arrival_offset")))
-            dated = reduced.withColumn("trade_date", TF.trade_date(F.col("trade_timestamp")))
+            # Each date's rows come together, or every task would write a file for every date; a
+            # date with many ticks is still split over several tasks.
+            dated = reduced.withColumn("trade_date", TF.trade_date(F.col("trade_timestamp"))).hint("rebalance", "trade_date")
             self._append(dated, self.table, batch_id, ("trade_date",))
             self.written.add((stream_name(batch.sparkSession), batch_id))
             newest = reduced.groupBy("code").agg(F.max_by(

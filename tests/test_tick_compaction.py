@@ -1,5 +1,6 @@
 """Compaction changes how the tick table is stored, never its rows."""
 
+import json
 import os
 
 import pytest
@@ -49,6 +50,21 @@ def test_rows_stay_the_same(spark, scratch_dir, policy):
     assert [c for c in ARRIVAL_COLUMNS if c not in job.stored_ticks(spark).columns] == []
 
 
+def test_a_batch_writes_a_file_per_date(spark, scratch_dir, monkeypatch):
+    # Made-up messages of five days; small shuffle partitions stay apart, as large ones do.
+    at = lambda i: 1_700_000_000_000 + i % 5 * 86_400_000 + i
+    rows = [(p, o, t, json.dumps({**json.loads(value), "trade_timestamp": at(i)})) for i, (p, o, t, value) in enumerate(made_up_messages(6, 200))]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        job = TickIngest(scratch_dir)
+        ingest(job, spark, rows, [0], batches=1)
+    finally:
+        spark.conf.set(setting, before)
+    assert job.read_table(spark).count() == 200 and data_files(job.table) == 5
+
+
 def test_a_stopped_run_changes_nothing(spark, scratch_dir, monkeypatch):
     job = TickIngest(scratch_dir)
     job.compact(spark)
