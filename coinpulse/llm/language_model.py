@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import heapq
 import os
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -31,12 +32,31 @@ from coinpulse.llm.storage import checkpointed, corpus_table, slices
 #: Symbols that subwords are written in; the end of a text is one more.
 SYMBOLS = 63
 END = b""
-SCORED = "n_tokens long, n_listed long, listed_base double, score double, other_words array<binary>"
+ENCODED = "codes binary, n_tokens long, n_listed long, listed_base double, other_words array<binary>"
+
+
+@dataclass
+class Tokens:
+    """The words of some texts and an END after each: which distinct ones, and where texts start."""
+
+    distinct: np.ndarray
+    which: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pd.Series) -> Tokens:
+        """Words are runs of characters other than ASCII white space, with A-Z in lower case."""
+        plain = pc.ascii_trim_whitespace(pc.ascii_lower(pa.array(texts, pa.string()).fill_null("")))
+        # What follows the last space is the END.
+        split = pc.ascii_split_whitespace(pc.if_else(pc.equal(plain, ""), "", pc.binary_join_element_wise(plain, "", " ")))
+        flat = split.flatten().dictionary_encode()
+        return cls(flat.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False), flat.indices.to_numpy(), split.offsets.to_numpy())
 
 
 def words(text: str | None) -> list[bytes]:
-    """Runs of characters other than ASCII white space, with A-Z in lower case."""
-    return (text or "").encode().lower().split()
+    """The words of one text."""
+    tokens = Tokens.of(pd.Series([text], dtype=object))
+    return tokens.distinct[tokens.which[:-1]].tolist()
 
 
 @dataclass
@@ -52,18 +72,26 @@ class Subwords:
     def __reduce__(self):
         return Subwords, (self.tokenizer, self.symbols)
 
-    def learn_words(self, new: set[bytes], keep: int = 1_000_000) -> None:
+    def learn_words(self, new: list[bytes], keep: int = 1_000_000) -> None:
         """Split words not met before.  What is known is forgotten beyond ``keep`` words."""
         if len(self.codes) > keep:
             self.__post_init__()
-        new = list(new - self.codes.keys())
+        new = [w for w in new if w not in self.codes]
         for word, ids in zip(new, split_words(self.tokenizer, new), strict=True):
             self.codes[word] = b"".join(map(self.symbols.__getitem__, ids))
 
+    def encode_tokens(self, tokens: Tokens) -> list[bytes]:
+        """The symbols of each text."""
+        distinct = tokens.distinct.tolist()
+        self.learn_words(distinct)
+        codes = pa.array(map(self.codes.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(pa.array(tokens.which))
+        ends = np.frombuffer(codes.buffers()[1], np.int64)[tokens.starts].tolist()
+        joined = memoryview(codes.buffers()[2] or b"")
+        return [bytes(joined[start:end]) for start, end in zip(ends, ends[1:])]
+
     def encode(self, texts: list[list[bytes]]) -> list[bytes]:
-        """The symbols of each text's words."""
-        self.learn_words({w for ws in texts for w in ws})
-        return [b"".join(map(self.codes.__getitem__, ws)) for ws in texts]
+        """The symbols of each text, given as its words."""
+        return self.encode_tokens(Tokens.of(pd.Series([b" ".join(ws).decode() for ws in texts], dtype=object)))
 
 
 def split_words(tokenizer: bytes, listed: list[bytes]) -> Iterator[list[int]]:
@@ -77,16 +105,10 @@ def split_words(tokenizer: bytes, listed: list[bytes]) -> Iterator[list[int]]:
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(word, n) over all texts, with one END per text, pre-counted in each task."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[bytes] = Counter()
-        frame = lambda: pd.DataFrame({"word": list(counts), "n": list(counts.values())})
         for batch in batches:
-            for text in batch.iloc[:, 0]:
-                counts.update(words(text))
-                counts[END] += 1
-                if len(counts) > 500_000:
-                    yield frame()
-                    counts.clear()
-        yield frame()
+            for part in slices(batch.iloc[:, 0], 20_000_000):
+                tokens = Tokens.of(part)
+                yield pd.DataFrame({"word": tokens.distinct, "n": np.bincount(tokens.which, minlength=len(tokens.distinct))})
     return docs.select(text_col).mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -127,22 +149,21 @@ def subword_classes(counts: DataFrame, tokenizer: bytes) -> Subwords:
 
 
 def fit_attention(training: DataFrame, subwords: Subwords, passes: int = 2, text_col: str = "text") -> AttentionModel:
-    """An attention model that every text of ``training`` teaches, once a pass.
+    """An attention model that every text of ``training`` teaches, once a pass."""
+    return fit_encoded(training.select(_encoder(training.sparkSession.sparkContext.broadcast(({}, subwords)))(text_col)["codes"].alias("codes")), passes)
+
+
+def fit_encoded(encoded: DataFrame, passes: int = 2) -> AttentionModel:
+    """An attention model that all ``codes`` of ``encoded`` teach, once a pass.
 
     The encoded texts are dealt out evenly and put in the order of a hash of their row
     numbers, so every partition is a mixture of the corpus, however that is sorted.  In a pass
     each partition goes on from the same weights with its own texts; the mean of the results,
     weighted by symbols, starts the next pass.  Only sums leave the tasks.
     """
-    spark, classes = training.sparkSession, SYMBOLS + 1
-    vocabulary = spark.sparkContext.broadcast(subwords)
-
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([code for part in slices(texts) for code in vocabulary.value.encode([words(t) for t in part])], dtype=object)
-
-    coded = checkpointed(training.select(encode(text_col).alias("codes"), F.monotonically_increasing_id().alias("row"))
-                         .repartition(max(1, training.rdd.getNumPartitions())).sortWithinPartitions(F.xxhash64("row")).select("codes"))
+    spark, classes = encoded.sparkSession, SYMBOLS + 1
+    coded = checkpointed(encoded.select("codes", F.monotonically_increasing_id().alias("row"))
+                         .repartition(max(1, encoded.rdd.getNumPartitions())).sortWithinPartitions(F.xxhash64("row")).select("codes"))
     model = train([], classes)
     for turn in range(passes):
         shared = spark.sparkContext.broadcast(model)
@@ -165,29 +186,36 @@ def fit_attention(training: DataFrame, subwords: Subwords, passes: int = 2, text
                 .groupBy("place").agg((F.sum("total") / F.sum("learned")).alias("mean")).orderBy("place").collect())
         if sums:
             means = np.array([r["mean"] for r in sums], np.float32)
-            ends = np.cumsum([p.size for p in model.parts()])
-            model = AttentionModel(*(m.reshape(p.shape) for m, p in zip(np.split(means, ends[:-1]), model.parts(), strict=True)))
+            model = model.with_weights(means)
     return model
 
 
-def _scorer(shared: Broadcast) -> Callable:
+def _encoder(shared: Broadcast) -> Callable:
     def of_texts(texts: pd.Series) -> pd.DataFrame:
-        counts, subwords, model = shared.value
-        split = [words(t) for t in texts]
-        coded = subwords.encode(split)
-        tokens = score_tokens(model, coded)
-        start = np.cumsum([0, *(len(code) + 1 for code in coded)])[:-1]
-        n = np.fromiter((counts.get(w, 0) for ws in split for w in (*ws, END)), np.int64)
-        first = np.cumsum([0, *(len(ws) + 1 for ws in split)])[:-1]
+        counts, subwords = shared.value
+        tokens = Tokens.of(texts)
+        n = np.fromiter((counts.get(w, 0) for w in tokens.distinct), np.int64, len(tokens.distinct))
+        first, listed = tokens.starts[:-1], (n > 0)[tokens.which]
+        other = tokens.distinct[tokens.which[~listed]]
         return pd.DataFrame({
-            "n_tokens": [len(ws) + 1 for ws in split], "n_listed": np.add.reduceat(n > 0, first, dtype=np.int64),
-            "listed_base": np.add.reduceat(np.log10(n + 1), first),
-            "score": np.add.reduceat(tokens, start, dtype=np.float64) / np.log(10),
-            "other_words": [[w for w in (*ws, END) if w not in counts] for ws in split]})
+            "codes": subwords.encode_tokens(tokens),
+            "n_tokens": np.diff(tokens.starts), "n_listed": np.add.reduceat(listed, first, dtype=np.int64),
+            "listed_base": np.add.reduceat(np.log10(n + 1)[tokens.which], first),
+            "other_words": np.split(other, np.cumsum(np.add.reduceat(~listed, first, dtype=np.int64))[:-1])})
 
-    def score(texts: pd.Series) -> pd.DataFrame:
+    def encode(texts: pd.Series) -> pd.DataFrame:
         return pd.concat([of_texts(part) for part in slices(texts)], ignore_index=True)
-    return F.pandas_udf(score, SCORED)
+    return F.pandas_udf(encode, ENCODED)
+
+
+def _scorer(shared: Broadcast) -> Callable:
+    def score(codes: pd.Series) -> pd.Series:
+        scores = []
+        for part in slices(codes):
+            start = np.cumsum([0, *(len(code) + 1 for code in part)])[:-1]
+            scores.append(np.add.reduceat(score_tokens(shared.value, list(part)), start, dtype=np.float64) / np.log(10))
+        return pd.Series(np.concatenate(scores))
+    return F.pandas_udf(score, "double")
 
 
 def frequent_words(counts: DataFrame, most: int) -> dict[bytes, int]:
@@ -199,8 +227,9 @@ def frequent_words(counts: DataFrame, most: int) -> dict[bytes, int]:
     return {bytes(r["word"]): r["n"] for r in counts.where(F.col("n") >= F.lit(least)).collect()}
 
 
-def score_documents(docs: DataFrame, training: DataFrame, tokenizer: str | None = None, listed_words: int = 100_000) -> DataFrame:
-    """Log10 probabilities of every text in ``docs``, learned from the texts of ``training``.
+def score_documents(docs: DataFrame, training: DataFrame | Column, tokenizer: str | None = None, listed_words: int = 100_000) -> DataFrame:
+    """Log10 probabilities of every text in ``docs``, learned from the texts of ``training``,
+    which is a table or a condition on ``docs``; with a condition each text is encoded once.
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens that occur in
     ``training``), train_tokens, base_score (unigrams with add-one smoothing) and score
@@ -212,14 +241,20 @@ def score_documents(docs: DataFrame, training: DataFrame, tokenizer: str | None
     spark = docs.sparkSession
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         vocabulary = file.read()
-    counts = checkpointed(count_words(training))
+    if isinstance(training, Column):
+        texts, learned = docs.select("doc_id", "text", F.lit(True).alias("scored"), training.alias("learned")), docs.where(training)
+    else:
+        texts, learned = docs.select("doc_id", "text", F.lit(True).alias("scored"), F.lit(False).alias("learned")), training
+        texts = texts.unionAll(training.select(F.lit(None), "text", F.lit(False), F.lit(True)))
+    counts = checkpointed(count_words(learned))
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     total = size["tokens"] + size["distinct"] + 1
     subwords = subword_classes(counts, vocabulary)
-    model = fit_attention(training, subwords)
-    shared = spark.sparkContext.broadcast((frequent_words(counts, listed_words), subwords, model))
+    encode = _encoder(spark.sparkContext.broadcast((frequent_words(counts, listed_words), subwords)))
+    encoded = checkpointed(texts.select("doc_id", "scored", "learned", encode("text").alias("s")).select("doc_id", "scored", "learned", "s.*"))
+    score = _scorer(spark.sparkContext.broadcast(fit_encoded(encoded.where("learned"))))
 
-    rows = checkpointed(docs.select("doc_id", _scorer(shared)("text").alias("s")).select("doc_id", "s.*"))
+    rows = checkpointed(encoded.where("scored").withColumn("score", score("codes")).drop("codes", "scored", "learned"))
     rows = rows.withColumn("row", F.monotonically_increasing_id())
     others = (rows.select("row", F.explode("other_words").alias("word")).join(counts, "word", "left").groupBy("row")
               .agg(F.count("n").alias("found"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("base")))
@@ -233,5 +268,5 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of all documents by a model that six sevenths of the ids teach."""
     docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    scored = score_documents(docs, docs.filter(~held_out))
+    scored = score_documents(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

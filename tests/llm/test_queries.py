@@ -107,3 +107,13 @@ def test_the_attention_model_sees_each_rare_word_as_itself(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         subwords = language_model.subword_classes(counts, file.read())
     assert len(set(subwords.encode([[w] for w in rare]))) == len(rare)
+
+
+def test_a_condition_teaches_the_same_as_a_table_of_training_texts(spark):
+    # Made-up texts; the last one is held out.
+    docs = spark.createDataFrame([(1, "red green blue"), (2, None), (3, "Red green red"), (4, "red white")], "doc_id long, text string")
+    chosen = docs["doc_id"] < 4
+    one, two = ({r["doc_id"]: r for r in language_model.score_documents(docs, t).collect()} for t in (chosen, docs.where(chosen)))
+    for i in (1, 2, 3, 4):
+        assert one[i][:5] == two[i][:5] and np.isclose(one[i]["score"], two[i]["score"], rtol=0.05)
+    assert one[4][:4] == (4, 3, 2, 9) and np.isclose(one[4]["base_score"], np.log10(4 * 1 * 4 / 14**3))

@@ -1,14 +1,15 @@
 """Text operators against plain versions of themselves.  All texts are made up."""
 
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
 
 from coinpulse.llm import decontamination, near_duplicates, pii, secrets
-from coinpulse.llm.attention import score_tokens, train
+from coinpulse.llm.attention import AttentionModel, Buffers, _slopes, blocks, score_tokens, train
 from coinpulse.llm.components import connected_components
-from coinpulse.llm.language_model import SYMBOLS, shortest_codes
+from coinpulse.llm.language_model import SYMBOLS, shortest_codes, words
 
 
 def test_hidden_personal_data_maps_back_to_the_source():
@@ -158,3 +159,29 @@ def test_hidden_finds_inside_plain_ones_are_left_out():
     assert len(pii.base_spans(text)) == 3000
     found = pii.hidden_spans(text)
     assert len(found) == 3000 and all(text[s] == "v" and text[e - 3 : e] == "org" for s, _, e in found)
+
+
+def test_attention_slopes_are_those_of_the_loss_and_take_little_new_memory():
+    random = np.random.default_rng(6)
+    texts = [bytes(random.integers(0, 63, n).tolist()) for n in (0, 5, 700, 900)]
+    model, room = train(texts, 64, at_once=8, epochs=3), Buffers()
+    inputs = blocks(texts, model.end)
+    tracked = [_slopes(model, *inputs, room)]
+    tracemalloc.start()
+    tracked.append(_slopes(model, *inputs, room))
+    new = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert new < 64 * 4 * inputs[0].size  # less than one table of shares
+    for part, slopes in enumerate(tracked[1]):
+        assert np.array_equal(slopes, tracked[0][part])
+        step, loss = 0.02 * slopes / np.abs(slopes).max(), []
+        for sign in (1, -1):
+            parts = model.parts()
+            parts[part] = parts[part] + sign * step
+            loss.append(-score_tokens(AttentionModel(*parts), texts).mean(dtype=np.float64))
+        assert np.isclose(loss[0] - loss[1], 2 * (slopes * step).sum(), rtol=0.02)
+
+
+def test_words_end_at_ascii_white_space_only():
+    for text in ("", None, " ", " a  B\tc\n", "\x1c a\x1dB \x85 É x y\x0b\x0cz\r", "a", "\x00 q\x00r", " \x1f "):
+        assert words(text) == (text or "").encode().lower().split()
